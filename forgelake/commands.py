@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import checks, reports
+from .operators import checks, extract, incremental, reports
+from .plans import backfill, refresh
 from .session import configure
-from .sources.tables import Tables
+from .sources import staging
+from .sources.tables import FrameStore, Tables, work_folder
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -111,3 +113,307 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_commit_shas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits stored under several repositories."""
     return checks.shared_commit_shas(_tables(spark, data_dir).commits)
+
+
+# Extraction of saved API responses and listing pages.
+
+def extract_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed account rows from account lookups (failed lookups are ``failed_lookups``)."""
+    accounts, _ = extract.extract_accounts(_tables(spark, data_dir).api_responses)
+    return accounts
+
+
+def extract_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organization and member pairs from member pages."""
+    return extract.extract_members(_tables(spark, data_dir).api_responses)
+
+
+def extract_license_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys offered by the license index."""
+    return extract.extract_license_keys(_tables(spark, data_dir).api_responses)
+
+
+def extract_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed license rows from license objects."""
+    return extract.extract_licenses(_tables(spark, data_dir).api_responses)
+
+
+def extract_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed repository rows from organization repository pages."""
+    return extract.extract_repositories(_tables(spark, data_dir).api_responses)
+
+
+def extract_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit rows linked to an author from commit pages."""
+    return extract.extract_commits(_tables(spark, data_dir).api_responses)
+
+
+def extract_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag rows with their repository from tag pages."""
+    return extract.extract_tags(_tables(spark, data_dir).api_responses)
+
+
+def extract_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language byte counts per repository from language objects."""
+    return extract.extract_languages(_tables(spark, data_dir).api_responses)
+
+
+def extract_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contribution counts as the service reports them."""
+    return extract.extract_contributors(_tables(spark, data_dir).api_responses)
+
+
+def extract_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repository names and update times scraped from listing pages."""
+    return extract.extract_listing(_tables(spark, data_dir).listing_pages)
+
+
+def failed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-object lookups whose latest fetch failed."""
+    return extract.failed_lookups(_tables(spark, data_dir).api_responses)
+
+
+def complete_page_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each paged parent's pages all succeeded and end properly."""
+    return extract.page_sets(_tables(spark, data_dir).api_responses)
+
+
+# Targets and novelty.
+
+def seed_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct organization keys of the seed list."""
+    return incremental.seed_organizations(_tables(spark, data_dir).seed_orgs)
+
+
+def pending_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeds whose organization profile is not stored yet."""
+    t = _tables(spark, data_dir)
+    return incremental.pending_seeds(t.seed_orgs, t.accounts)
+
+
+def organization_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organization accounts among the stored accounts."""
+    return incremental.organization_accounts(_tables(spark, data_dir).accounts)
+
+
+def repos_with_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owned repositories with their organization's login."""
+    t = _tables(spark, data_dir)
+    return incremental.repos_with_owner(t.repositories, t.accounts)
+
+
+def orgs_with_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organizations that already have stored members."""
+    t = _tables(spark, data_dir)
+    return incremental.orgs_with_members(t.accounts, t.org_members)
+
+
+def orgs_without_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organizations without stored repositories."""
+    t = _tables(spark, data_dir)
+    return incremental.orgs_without_repositories(t.accounts, t.repositories)
+
+
+def repositories_without_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories without language rows."""
+    t = _tables(spark, data_dir)
+    return incremental.repositories_without_languages(t.repositories, t.repo_languages)
+
+
+def repos_without_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owned repositories without stored commits."""
+    t = _tables(spark, data_dir)
+    return incremental.repos_without_commits(t.repositories, t.commits, t.accounts)
+
+
+def unknown_license_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License keys used by repositories but missing from the license table."""
+    t = _tables(spark, data_dir)
+    return incremental.unknown_license_keys(t.repositories, t.licenses)
+
+
+def one_account_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One deterministic account row per id."""
+    return incremental.one_account_per_id(_tables(spark, data_dir).accounts)
+
+
+def new_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched memberships not stored yet, as a multiset difference."""
+    t = _tables(spark, data_dir)
+    return incremental.new_memberships(t.api_responses, t.org_members)
+
+
+def new_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched commits not stored yet."""
+    t = _tables(spark, data_dir)
+    return incremental.new_commits(t.api_responses, t.commits)
+
+
+def merged_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repositories table after an insert-if-absent load of fetched pages."""
+    t = _tables(spark, data_dir)
+    return incremental.merged_repositories(t.repositories, t.api_responses)
+
+
+def new_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories seen on listing pages but not stored for that organization."""
+    t = _tables(spark, data_dir)
+    return incremental.new_repositories(extract.extract_listing(t.listing_pages), t.repositories)
+
+
+def unknown_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit authors without a stored account, and whether their lookup succeeded."""
+    t = _tables(spark, data_dir)
+    return incremental.unknown_authors(t.api_responses, t.accounts)
+
+
+def unresolved_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched commits whose author can be neither found nor looked up."""
+    t = _tables(spark, data_dir)
+    return incremental.unresolved_commits(t.api_responses, t.accounts)
+
+
+def malformed_staged_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged commit rows that cannot be loaded, with the reason."""
+    return incremental.malformed_staged_commits(_tables(spark, data_dir).staged_commits)
+
+
+def contributor_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported against derived contribution counts, where they differ."""
+    t = _tables(spark, data_dir)
+    return incremental.contributor_reconciliation(t.api_responses, t.commits)
+
+
+def approx_language_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language report with sketched distinct repository counts."""
+    t = _tables(spark, data_dir)
+    return incremental.approx_language_usage(t.repo_languages, t.repositories)
+
+
+def approx_repository_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit rows and sketched distinct authors per repository."""
+    return incremental.approx_repository_contributors(_tables(spark, data_dir).commits)
+
+
+def rebuild_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repository contributors table recomputed from stored commits."""
+    return reports.contributions(_tables(spark, data_dir).commits)
+
+
+# Loads, as dry runs: each returns the rows it would append.
+
+def ingest_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles of tracked organizations not stored yet."""
+    t = _tables(spark, data_dir)
+    rows, _ = backfill.plan_organizations(t.seed_orgs, t.accounts, t.api_responses)
+    return rows
+
+
+def ingest_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses of the license index not stored yet."""
+    t = _tables(spark, data_dir)
+    return backfill.plan_licenses(t.licenses, t.api_responses)
+
+
+def ingest_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memberships of tracked organizations that have no stored members."""
+    t = _tables(spark, data_dir)
+    memberships, _ = backfill.plan_members(t.seed_orgs, t.accounts, t.org_members, t.api_responses)
+    return memberships
+
+
+def ingest_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories of organizations that have none stored."""
+    t = _tables(spark, data_dir)
+    rows, _ = backfill.plan_repositories(t.accounts, t.repositories, t.licenses, t.api_responses)
+    return rows
+
+
+def ingest_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Languages of owned repositories that have none stored."""
+    t = _tables(spark, data_dir)
+    return backfill.plan_languages(t.accounts, t.repositories, t.repo_languages, t.api_responses)
+
+
+def ingest_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full commit history of owned repositories without commits."""
+    t = _tables(spark, data_dir)
+    rows, _, _ = backfill.plan_commits(t.accounts, t.repositories, t.commits, t.api_responses)
+    return rows
+
+
+def ingest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New tags of all owned repositories."""
+    t = _tables(spark, data_dir)
+    return backfill.plan_tags(t.accounts, t.repositories, t.repo_tags, t.api_responses)
+
+
+def historical_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole initial load in order, as a dry run: rows appended per table."""
+    t = _tables(spark, data_dir)
+    store = FrameStore(t)
+    return backfill.run_historical_load(store, t.seed_orgs, t.api_responses)
+
+
+# Hourly refresh.
+
+def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed of recently active repositories, written as CSV and read back."""
+    t = _tables(spark, data_dir)
+    feed = refresh.plan_feed(t.listing_pages, t.accounts, t.repositories, t.api_responses)
+    rows = refresh.change_feed_rows(feed, t.accounts)
+    path = work_folder(spark, "change-feed")
+    staging.write_change_feed(rows, path)
+    return staging.read_change_feed(spark, path)
+
+
+def _feed(t: Tables) -> DataFrame:
+    feed = refresh.plan_feed(t.listing_pages, t.accounts, t.repositories, t.api_responses)
+    return refresh.change_feed_rows(feed, t.accounts)
+
+
+def detect_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New activity observations of recently updated repositories."""
+    t = _tables(spark, data_dir)
+    return refresh.activity_rows(_feed(t), t.repo_activity)
+
+
+def refresh_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New commits from the first commit page of each changed repository."""
+    t = _tables(spark, data_dir)
+    rows, _, _ = refresh.plan_refresh_commits(_feed(t), t.accounts, t.commits, t.api_responses)
+    return rows
+
+
+def refresh_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New tags of changed repositories."""
+    t = _tables(spark, data_dir)
+    return refresh.plan_refresh_tags(_feed(t), t.repo_tags, t.api_responses)
+
+
+def refresh_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language table after replacing the rows of changed repositories."""
+    t = _tables(spark, data_dir)
+    return refresh.plan_refresh_languages(_feed(t), t.repo_languages, t.api_responses)
+
+
+def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly refresh end to end, as a dry run: row counts before and after."""
+    t = _tables(spark, data_dir)
+    store = FrameStore(t)
+    return refresh.run_hourly_refresh(store, t.listing_pages, t.api_responses, work_folder(spark, "change-feed"))
+
+
+# Staging.
+
+def stage_commits_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits written to the staging area as headerless CSV and read back."""
+    t = _tables(spark, data_dir)
+    folder = staging.stage_rows(t.commits, work_folder(spark, "staging"))
+    return staging.read_staged(spark, folder)
+
+
+def drain_staged_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid staged commits not stored yet (latest staging wins)."""
+    t = _tables(spark, data_dir)
+    return incremental.drain_rows(t.staged_commits, t.commits)

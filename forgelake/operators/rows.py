@@ -18,6 +18,11 @@ def _names(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _restore(name: str, keys: list[str]) -> Column:
+    """A column of the input, from the group key or from the picked row."""
+    return F.col(name) if name in keys else F.col("_row")[name].alias(name)
+
+
 def latest_per_key(df: DataFrame, keys, order: Sequence[Column]) -> DataFrame:
     """Keep, for each distinct key, the row that is greatest by ``order``.
 
@@ -30,7 +35,7 @@ def latest_per_key(df: DataFrame, keys, order: Sequence[Column]) -> DataFrame:
     if not rest:
         return df.select(*keys).distinct()
     picked = F.max_by(F.struct(*rest), F.struct(*order)).alias("_row")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
+    return df.groupBy(*keys).agg(picked).select(*[_restore(c, keys) for c in df.columns])
 
 
 def descending_nulls_last(c) -> Column:
@@ -50,7 +55,7 @@ def first_per_key(df: DataFrame, keys, order: Sequence[Column]) -> DataFrame:
     keys = _names(keys)
     rest = [c for c in df.columns if c not in keys]
     picked = F.min_by(F.struct(*rest), F.struct(*order)).alias("_row")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
+    return df.groupBy(*keys).agg(picked).select(*[_restore(c, keys) for c in df.columns])
 
 
 def newest_row_per_id(df: DataFrame, key: str = "id") -> DataFrame:
@@ -89,7 +94,7 @@ def new_rows(incoming: DataFrame, stored: DataFrame, keys, order: Sequence[Colum
         .join(batch.select(*keys), keys, "left_semi")
         .distinct()
     )
-    return batch.join(seen, keys, "left_anti")
+    return batch.join(seen, keys, "left_anti").select(*batch.columns)
 
 
 def merge_rows(stored: DataFrame, incoming: DataFrame, keys, order: Sequence[Column] | None = None) -> DataFrame:

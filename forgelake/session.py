@@ -31,15 +31,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     whoever starts the session (``spark.checkpoint.dir`` or
     ``SparkContext.setCheckpointDir``); on a cluster it has to be a shared
     file system that outlives any executor.
+    A session in local mode without one (a single machine, as in tests) gets
+    a fresh folder in the system's temporary directory.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-            found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder"
-        )
+        configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            import tempfile
+
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="forgelake-checkpoints-"))
+        else:
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+        found = sc.getCheckpointDir()
     return found
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used before a job's first write, so later steps read exactly the rows
+    computed, even when an executor is lost and tasks are re-run.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

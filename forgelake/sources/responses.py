@@ -40,16 +40,20 @@ PAGED_ENDPOINTS = {
 
 # Order of fetches of one key: the latest fetch wins, then the higher page.
 # The body hash only makes the choice deterministic for exact ties.
-FETCH_ORDER = (F.col("fetched_at"), F.col("page"), F.col("status"), F.xxhash64("body"))
+def fetch_order() -> tuple[Column, ...]:
+    return (F.col("fetched_at"), F.col("page"), F.col("status"), F.xxhash64("body"))
 
 
 def endpoint(responses: DataFrame, name: str) -> DataFrame:
-    """Responses of one endpoint, with ``path`` and the path's ``login`` (lower-cased) added."""
+    """Responses of one endpoint, with ``path`` added and, where the path holds
+    them, its first variable part verbatim (``segment``), lower-cased
+    (``login``), and the repository name lower-cased (``repo_name``)."""
     pattern = ENDPOINT_PATHS[name]
     path = url_path("url")
     out = responses.withColumn("path", path).filter(F.col("path").rlike(pattern))
     if "(" in pattern:
-        out = out.withColumn("login", F.lower(F.regexp_extract("path", pattern, 1)))
+        out = out.withColumn("segment", F.regexp_extract("path", pattern, 1))
+        out = out.withColumn("login", F.lower("segment"))
     if pattern.count("(") > 1:
         out = out.withColumn("repo_name", F.lower(F.regexp_extract("path", pattern, 2)))
     return out
@@ -57,14 +61,16 @@ def endpoint(responses: DataFrame, name: str) -> DataFrame:
 
 def latest_fetch(responses: DataFrame, keys=("url",)) -> DataFrame:
     """The latest fetch of each key (``url`` by default)."""
-    return latest_per_key(responses, list(keys), FETCH_ORDER)
+    return latest_per_key(responses, list(keys), fetch_order())
 
 
-def ok_array(responses: DataFrame) -> Column:
+def ok_array() -> Column:
+    """A successful page: status 200 and a JSON array body."""
     return (F.col("status") == 200) & is_json_array("body")
 
 
-def ok_object(responses: DataFrame) -> Column:
+def ok_object() -> Column:
+    """A successful object: status 200 and a JSON object body."""
     return (F.col("status") == 200) & is_json_object("body")
 
 
@@ -72,7 +78,7 @@ def page_items(pages: DataFrame, item_schema, keep=("owner_id", "repository_id",
     """One row per item of successful JSON array pages, with its 0-based position on the page."""
     items = F.from_json("body", ArrayType(item_schema))
     return (
-        pages.filter(ok_array(pages))
+        pages.filter(ok_array())
         .select(*keep, F.posexplode(items).alias("pos", "item"))
         .filter(F.col("item").isNotNull())
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, materialize
 
 ALL_TABLES = (
     "accounts", "org_members", "licenses", "repositories", "commits", "repo_tags",
@@ -103,13 +103,13 @@ class FrameStore(TableStore):
         return self._current[name]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        rows = conform(rows, name).checkpoint(eager=True)
+        rows = materialize(conform(rows, name))
         self.appended.setdefault(name, []).append(rows)
         self._current[name] = self.read(name).unionByName(rows)
         return rows
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self._current[name] = conform(rows, name).checkpoint(eager=True)
+        self._current[name] = materialize(conform(rows, name))
 
 
 class ParquetStore(TableStore):
