@@ -15,7 +15,9 @@ from .operators import checks, extract, incremental, reports
 from .plans import backfill, refresh
 from .session import configure
 from .sources import staging
-from .sources.tables import FrameStore, Tables, work_folder
+from .sources.tables import FrameStore, Tables, table_path, work_folder
+from .streaming import activity
+from .streaming import refresh as refresh_stream
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -417,3 +419,33 @@ def drain_staged_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid staged commits not stored yet (latest staging wins)."""
     t = _tables(spark, data_dir)
     return incremental.drain_rows(t.staged_commits, t.commits)
+
+
+# Streams: each runs until the input available now is processed.
+
+def activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity observations streamed and recorded once each."""
+    _tables(spark, data_dir)
+    work = work_folder(spark, "activity-stream")
+    return activity.run_distinct_observations(
+        spark, table_path(data_dir, "repo_activity"), f"{work}/sink", f"{work}/checkpoint"
+    )
+
+
+def daily_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily activity counts from one-day tumbling windows over the activity stream."""
+    _tables(spark, data_dir)
+    work = work_folder(spark, "daily-activity-stream")
+    return activity.run_daily_counts(
+        spark, table_path(data_dir, "repo_activity"), f"{work}/sink", f"{work}/checkpoint"
+    )
+
+
+def refresh_on_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits appended by refreshes driven by the change feed read as a stream."""
+    t = _tables(spark, data_dir)
+    work = work_folder(spark, "refresh-stream")
+    staging.write_change_feed(_feed(t), f"{work}/feed")
+    store = FrameStore(t)
+    refresh_stream.run_refresh_stream(spark, f"{work}/feed", store, t.api_responses, f"{work}/checkpoint")
+    return store.appended_rows("commits")

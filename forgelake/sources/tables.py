@@ -111,6 +111,17 @@ class FrameStore(TableStore):
     def replace(self, name: str, rows: DataFrame) -> None:
         self._current[name] = materialize(conform(rows, name))
 
+    def appended_rows(self, name: str) -> DataFrame:
+        """Every row appended to ``name`` so far (empty if none)."""
+        frames = self.appended.get(name, [])
+        if not frames:
+            base = self.read(name)
+            return base.limit(0)
+        out = frames[0]
+        for df in frames[1:]:
+            out = out.unionByName(df)
+        return out
+
 
 class ParquetStore(TableStore):
     """Parquet tables on shared storage, one folder per table.
