@@ -296,3 +296,89 @@ def approx_repository_contributors(commits: DataFrame) -> DataFrame:
             F.approx_count_distinct("author_id", SKETCH_RSD).alias("contributors"),
         )
     )
+
+
+# Reference SQL, written independently of the DataFrame code, over views
+# named after the tables.
+_NEWEST_ORGS = """
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+                                 created_at DESC NULLS LAST, html_url ASC NULLS LAST) AS rn
+    FROM accounts WHERE type = 'Organization' AND id IS NOT NULL) WHERE rn = 1
+"""
+
+SEED_ORGANIZATIONS_SQL = """
+SELECT DISTINCT lower(regexp_replace(login, '^\\s+|\\s+$', '', 'g')) AS login FROM seed_orgs
+WHERE lower(regexp_replace(login, '^\\s+|\\s+$', '', 'g')) <> ''
+"""
+
+PENDING_SEEDS_SQL = """
+SELECT login FROM (
+  SELECT DISTINCT lower(regexp_replace(login, '^\\s+|\\s+$', '', 'g')) AS login FROM seed_orgs) s
+WHERE login <> ''
+  AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.type = 'Organization' AND lower(a.login) = s.login)
+"""
+
+ORGANIZATION_ACCOUNTS_SQL = "SELECT * FROM accounts WHERE type = 'Organization'"
+
+REPOS_WITH_OWNER_SQL = """
+WITH o AS (""" + _NEWEST_ORGS + """),
+owned AS (
+  SELECT r.id, r.name, o.login,
+         row_number() OVER (PARTITION BY r.id ORDER BY r.updated_at DESC NULLS LAST,
+                            r.created_at DESC NULLS LAST, r.html_url ASC NULLS LAST) AS rn
+  FROM repositories r JOIN o ON o.id = r.organization_id WHERE r.id IS NOT NULL)
+SELECT id, name, login FROM owned WHERE rn = 1
+"""
+
+ORGS_WITH_MEMBERS_SQL = """
+SELECT DISTINCT login FROM accounts a
+WHERE type = 'Organization' AND EXISTS (SELECT 1 FROM org_members m WHERE m.organization_id = a.id)
+"""
+
+ORGS_WITHOUT_REPOSITORIES_SQL = """
+SELECT id, login FROM (""" + _NEWEST_ORGS + """) o
+WHERE NOT EXISTS (SELECT 1 FROM repositories r WHERE r.organization_id = o.id)
+"""
+
+REPOSITORIES_WITHOUT_LANGUAGES_SQL = """
+SELECT DISTINCT id FROM repositories r
+WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM repo_languages l WHERE l.repository_id = r.id)
+"""
+
+REPOS_WITHOUT_COMMITS_SQL = """
+SELECT * FROM (""" + REPOS_WITH_OWNER_SQL + """) w
+WHERE NOT EXISTS (SELECT 1 FROM commits c WHERE c.repository_id = w.id)
+"""
+
+UNKNOWN_LICENSE_KEYS_SQL = """
+SELECT license_key, count(DISTINCT id) AS number_of_repositories FROM repositories r
+WHERE license_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM licenses l WHERE l.key = r.license_key)
+GROUP BY license_key
+"""
+
+APPROX_REPOSITORY_CONTRIBUTORS_EXACT_SQL = """
+SELECT repository_id, count(*) AS commit_rows, count(DISTINCT author_id) AS contributors
+FROM commits WHERE repository_id IS NOT NULL GROUP BY repository_id
+"""
+
+MALFORMED_STAGED_COMMITS_SQL = """
+WITH s AS (
+  SELECT *,
+    nullif(date, '\\N') AS d, nullif(sha, '\\N') AS h,
+    regexp_replace(nullif(author_id, '\\N'), '^\\s+|\\s+$', '', 'g') AS a,
+    regexp_replace(nullif(repository_id, '\\N'), '^\\s+|\\s+$', '', 'g') AS r
+  FROM staged_commits),
+t AS (
+  SELECT *, regexp_replace(d, '^\\s+|\\s+$', '', 'g') AS dt FROM s)
+SELECT sha, date, message, comment_count, html_url, author_id, repository_id, file_name, staged_at,
+  CASE
+    WHEN dt IS NULL OR NOT regexp_full_match(dt, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+         OR try_strptime(dt, '%Y-%m-%d %H:%M:%S') IS NULL THEN 'date'
+    WHEN h IS NULL OR NOT regexp_full_match(h, '[0-9a-fA-F]{40}') THEN 'sha'
+    WHEN a IS NULL OR NOT regexp_full_match(a, '[+-]?\\d+') OR try_cast(a AS BIGINT) IS NULL THEN 'author_id'
+    WHEN r IS NULL OR NOT regexp_full_match(r, '[+-]?\\d+') OR try_cast(r AS BIGINT) IS NULL THEN 'repository_id'
+  END AS reason
+FROM t
+WHERE reason IS NOT NULL
+"""

@@ -7,7 +7,7 @@ from conftest import data_root
 from oracle import assert_same, duck
 
 from forgelake import commands
-from forgelake.operators import checks, reports
+from forgelake.operators import checks, incremental, reports
 
 CASES = [
     (commands.daily_activity, reports.DAILY_ACTIVITY_SQL),
@@ -23,6 +23,17 @@ CASES = [
     (commands.duplicate_keys, checks.DUPLICATE_KEYS_SQL),
     (commands.orphan_references, checks.ORPHAN_REFERENCES_SQL),
     (commands.shared_commit_shas, checks.SHARED_COMMIT_SHAS_SQL),
+    (commands.rebuild_contributors, reports.CONTRIBUTIONS_SQL),
+    (commands.seed_organizations, incremental.SEED_ORGANIZATIONS_SQL),
+    (commands.pending_seeds, incremental.PENDING_SEEDS_SQL),
+    (commands.organization_accounts, incremental.ORGANIZATION_ACCOUNTS_SQL),
+    (commands.repos_with_owner, incremental.REPOS_WITH_OWNER_SQL),
+    (commands.orgs_with_members, incremental.ORGS_WITH_MEMBERS_SQL),
+    (commands.orgs_without_repositories, incremental.ORGS_WITHOUT_REPOSITORIES_SQL),
+    (commands.repositories_without_languages, incremental.REPOSITORIES_WITHOUT_LANGUAGES_SQL),
+    (commands.repos_without_commits, incremental.REPOS_WITHOUT_COMMITS_SQL),
+    (commands.unknown_license_keys, incremental.UNKNOWN_LICENSE_KEYS_SQL),
+    (commands.malformed_staged_commits, incremental.MALFORMED_STAGED_COMMITS_SQL),
 ]
 
 
