@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import checks, extract, incremental, reports
-from .plans import backfill, refresh
+from .plans import backfill, daily, refresh
 from .session import configure
-from .sources import staging
+from .sources import fetch, staging
 from .sources.tables import FrameStore, Tables, table_path, work_folder
 from .streaming import activity
 from .streaming import refresh as refresh_stream
@@ -449,3 +449,23 @@ def refresh_on_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = FrameStore(t)
     refresh_stream.run_refresh_stream(spark, f"{work}/feed", store, t.api_responses, f"{work}/checkpoint")
     return store.appended_rows("commits")
+
+
+# Daily reports and fetching.
+
+def daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the six daily reports, publish them as views, and count their rows."""
+    return daily.run_daily_reports(_tables(spark, data_dir))
+
+
+def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page the paging loop fetches for each organization and owned repository, answered from saved responses."""
+    t = _tables(spark, data_dir)
+    return fetch.replay_pages(fetch.page_requests(t.accounts, t.repositories), t.api_responses)
+
+
+def fetch_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fetch per distinct account, repository, languages and license key, answered from saved responses."""
+    t = _tables(spark, data_dir)
+    requests = fetch.object_requests(t.accounts, t.repositories, t.licenses)
+    return fetch.replay_objects(requests, t.api_responses)
