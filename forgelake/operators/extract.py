@@ -1,10 +1,11 @@
 """Extraction: saved API responses and listing pages into typed rows.
 
 Bodies are decoded with ``from_json`` against schemas that list only the
-fields a job reads, and pages are flattened with ``posexplode``; all of it
-is narrow, so a page is parsed where it is read.  The only shuffles are the
-ones that pick the latest fetch of a URL and one row per output key, and
-both are aggregates that combine map-side first.
+fields a job reads, and pages are flattened with ``posexplode``, all where
+the responses are read.  Which fetch of a URL counts (the latest) is
+decided from fetch keys alone (``latest_rows``), so raw bodies never cross
+a shuffle; the only shuffled data are keys and parsed fields.  Picking one
+row per output key is an aggregate that combines map-side first.
 """
 
 from __future__ import annotations
@@ -19,27 +20,36 @@ from ..functions.columns import (
     is_json_object,
     license_key_of,
     parse_api_instant,
+    url_base,
 )
-from ..sources.responses import PAGED_ENDPOINTS, endpoint, latest_fetch, page_items, url_base
 from ..functions.html import listing_rows
+from ..sources.responses import PAGED_ENDPOINTS, endpoint, latest_page_items, latest_rows
 from .rows import latest_per_key
 
+PAGED = tuple(PAGED_ENDPOINTS)
+
+ACCOUNT_COLUMNS = [f.name for f in schemas.ACCOUNTS.fields]
+REPOSITORY_COLUMNS = [f.name for f in schemas.REPOSITORIES.fields]
+COMMIT_COLUMNS = [f.name for f in schemas.COMMITS.fields]
+LICENSE_COLUMNS = [f.name for f in schemas.LICENSES.fields]
 
 
 def item_order():
     """Order of items of one key: latest fetch, then higher page, then later position."""
     return (F.col("fetched_at"), F.col("page"), F.col("pos"))
 
-PAGED = tuple(PAGED_ENDPOINTS)
 
-ACCOUNT_COLUMNS = [f.name for f in schemas.ACCOUNTS.fields]
-REPOSITORY_COLUMNS = [f.name for f in schemas.REPOSITORIES.fields]
-COMMIT_COLUMNS = [f.name for f in schemas.COMMITS.fields]
-LICENSE_COLUMNS = [f.name for f in schemas.LICENSES.fields]
+def _parsed_objects(responses: DataFrame, keys, schema, extra=()) -> DataFrame:
+    """The latest fetch of each key, with its body parsed as ``b`` when it is a
+    successful JSON object (NULL otherwise)."""
+    cols = list(dict.fromkeys([*keys, "url", "owner_id", "repository_id", "status", "fetched_at", *extra]))
+    body = F.from_json("body", schema)
 
+    def narrow(tagged: DataFrame) -> DataFrame:
+        ok = (F.col("status") == 200) & is_json_object("body")
+        return tagged.select(*cols, "_order", F.when(ok, body).alias("b"))
 
-def _latest(responses: DataFrame, name: str, keys=("url",)) -> DataFrame:
-    return latest_fetch(endpoint(responses, name), keys)
+    return latest_rows(responses, keys, narrow)
 
 
 # Single objects.
@@ -47,13 +57,13 @@ def _latest(responses: DataFrame, name: str, keys=("url",)) -> DataFrame:
 def account_lookups(responses: DataFrame) -> DataFrame:
     """The latest fetch of each ``/users/{login}`` key (login case ignored), parsed.
 
-    Columns: ``login_key``, ``found`` and the 13 account columns (NULL when
-    the lookup failed), plus the fetch's ``url``, ``status``, ``fetched_at``.
+    Columns: ``login_key``, ``found``, the fetch's ``url``, ``status``,
+    ``fetched_at``, ``owner_id`` and the 13 account columns (NULL when the
+    lookup failed).
     """
-    latest = latest_fetch(endpoint(responses, "user").withColumnRenamed("login", "login_key"), ["login_key"])
-    body = F.from_json("body", schemas.ACCOUNT_ITEM)
-    parsed = latest.withColumn("b", F.when((F.col("status") == 200) & is_json_object("body"), body))
-    found = F.col("b.id").isNotNull() & F.col("b.login").isNotNull()
+    users = endpoint(responses, "user").withColumnRenamed("login", "login_key")
+    parsed = _parsed_objects(users, ["login_key"], schemas.ACCOUNT_ITEM)
+    found = F.coalesce(F.col("b.id").isNotNull() & F.col("b.login").isNotNull(), F.lit(False))
     return parsed.select(
         "login_key", found.alias("found"), "url", "status", "fetched_at", "owner_id",
         *[_account_field(c, found) for c in ACCOUNT_COLUMNS],
@@ -74,83 +84,92 @@ def extract_accounts(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     JSON object holding ``id`` and ``login``.  One row per id, the latest
     fetch winning.
     """
-    latest = _latest(responses, "user")
-    body = F.from_json("body", schemas.ACCOUNT_ITEM)
-    parsed = latest.withColumn("b", F.when((F.col("status") == 200) & is_json_object("body"), body))
-    ok = F.col("b.id").isNotNull() & F.col("b.login").isNotNull()
+    parsed = _parsed_objects(endpoint(responses, "user"), ["url"], schemas.ACCOUNT_ITEM)
+    ok = F.coalesce(F.col("b.id").isNotNull() & F.col("b.login").isNotNull(), F.lit(False))
     rows = parsed.filter(ok).select(
         "fetched_at", "url",
         *[(parse_api_instant(F.col(f"b.{c}")) if c in ("created_at", "updated_at") else F.col(f"b.{c}")).alias(c)
           for c in ACCOUNT_COLUMNS],
     )
     accounts = latest_per_key(rows, "id", (F.col("fetched_at"), F.col("url"))).select(*ACCOUNT_COLUMNS)
-    failed = parsed.filter(~ok | F.col("b").isNull()).select("url", "owner_id", "status", "fetched_at")
+    failed = parsed.filter(~ok).select("url", "owner_id", "status", "fetched_at")
     return accounts, failed
 
 
 def extract_licenses(responses: DataFrame) -> DataFrame:
     """License rows from ``/licenses/{key}`` objects; one per key, latest fetch winning."""
-    latest = _latest(responses, "license")
-    body = F.from_json("body", schemas.LICENSE_ITEM)
-    rows = (
-        latest.filter((F.col("status") == 200) & is_json_object("body"))
-        .select("fetched_at", "url", body.alias("b"))
-        .filter(F.col("b.key").isNotNull())
-        .select("fetched_at", "url", *[F.col(f"b.{c}").alias(c) for c in LICENSE_COLUMNS])
+    parsed = _parsed_objects(endpoint(responses, "license"), ["url"], schemas.LICENSE_ITEM)
+    rows = parsed.filter(F.col("b.key").isNotNull()).select(
+        "fetched_at", "url", *[F.col(f"b.{c}").alias(c) for c in LICENSE_COLUMNS]
     )
     return latest_per_key(rows, "key", (F.col("fetched_at"), F.col("url"))).select(*LICENSE_COLUMNS)
 
 
+def license_lookups(responses: DataFrame) -> DataFrame:
+    """The latest ``/licenses/{key}`` fetch of each key in the path (exact case), parsed."""
+    parsed = _parsed_objects(endpoint(responses, "license"), ["segment"], schemas.LICENSE_ITEM)
+    return parsed.select(
+        F.col("segment").alias("path_key"),
+        F.coalesce(F.col("b.key").isNotNull(), F.lit(False)).alias("found"),
+        *[F.col(f"b.{c}").alias(c) for c in LICENSE_COLUMNS],
+    )
+
+
 def extract_license_keys(responses: DataFrame) -> DataFrame:
     """Distinct keys of the latest fetch of the ``/licenses`` index."""
-    latest = latest_fetch(endpoint(responses, "license_index"), ["path"])
-    items = page_items(latest, schemas.LICENSE_INDEX_ITEM)
+    items = latest_page_items(endpoint(responses, "license_index"), schemas.LICENSE_INDEX_ITEM, keys=("path",))
     return items.select(F.col("item.key").alias("key")).filter(F.col("key").isNotNull()).distinct()
 
 
-def language_fetches(responses: DataFrame) -> DataFrame:
-    """The latest ``.../languages`` fetch of each repository id."""
-    return latest_fetch(endpoint(responses, "languages"), ["repository_id"])
+def language_entries(responses: DataFrame) -> DataFrame:
+    """The latest ``.../languages`` fetch of each repository: ``repository_id``,
+    ``status`` and its ``entries`` (NULL unless the body is an object of counts)."""
+    entries = F.from_json("body", schemas.LANGUAGES_OBJECT)
+
+    def narrow(tagged: DataFrame) -> DataFrame:
+        return tagged.select("repository_id", "status", "_order", entries.alias("entries"))
+
+    fetches = endpoint(responses, "languages").filter(F.col("repository_id").isNotNull())
+    return latest_rows(fetches, ["repository_id"], narrow)
 
 
 def languages_of(fetches: DataFrame) -> DataFrame:
-    """Unpivot successful language objects: one row per repository and language."""
-    entries = F.from_json("body", schemas.LANGUAGES_OBJECT)
+    """Unpivot successful language fetches: one row per repository and language."""
     return (
         fetches.filter(F.col("status") == 200)
-        .select("repository_id", F.explode(entries).alias("language", "used_count"))
+        .select("repository_id", F.explode("entries").alias("language", "used_count"))
         .select("repository_id", "language", F.col("used_count").cast("bigint"))
     )
 
 
 def extract_languages(responses: DataFrame) -> DataFrame:
     """Languages per repository from the latest languages fetch of each repository."""
-    return languages_of(language_fetches(responses).filter(F.col("repository_id").isNotNull())).dropDuplicates(
-        ["repository_id", "language"]
-    )
+    return languages_of(language_entries(responses)).dropDuplicates(["repository_id", "language"])
 
 
 # Paged arrays.
 
-def member_items(responses: DataFrame) -> DataFrame:
-    """Member items (non-NULL id and login) of the latest fetch of each members page."""
-    latest = _latest(responses, "org_members")
-    items = page_items(latest, schemas.MEMBER_ITEM)
+def member_rows(items: DataFrame) -> DataFrame:
+    """Members (non-NULL id and login) of member page items."""
     return (
         items.filter(F.col("item.id").isNotNull() & F.col("item.login").isNotNull())
         .select(
             F.col("owner_id").alias("organization_id"),
             F.col("item.id").alias("user_id"),
             F.col("item.login").alias("login"),
-            "fetched_at", "page", "pos", "url",
+            "fetched_at", "page", "pos",
         )
     )
 
 
+def member_items(responses: DataFrame) -> DataFrame:
+    """Members of the latest fetch of each members page."""
+    return member_rows(latest_page_items(endpoint(responses, "org_members"), schemas.MEMBER_ITEM))
+
+
 def extract_members(responses: DataFrame) -> DataFrame:
     """Distinct (organization, member) pairs; login from the latest fetch holding the pair."""
-    items = member_items(responses).select("organization_id", "user_id", "login", "fetched_at", "page", "pos")
-    return latest_per_key(items, ["organization_id", "user_id"], item_order()).select(
+    return latest_per_key(member_items(responses), ["organization_id", "user_id"], item_order()).select(
         "organization_id", "user_id", "login"
     )
 
@@ -171,23 +190,21 @@ def repository_row(item, organization_id) -> list:
     return out
 
 
-def repository_items(pages: DataFrame) -> DataFrame:
-    """Repository rows of successful repository list pages, with fetch order columns."""
-    items = page_items(pages, schemas.REPOSITORY_ITEM)
+def repository_rows(items: DataFrame) -> DataFrame:
+    """Repository rows (non-NULL id) of repository page items, with fetch order columns."""
     return items.filter(F.col("item.id").isNotNull()).select(
-        *repository_row(F.col("item"), F.col("owner_id")), "fetched_at", "page", "pos", "url"
+        *repository_row(F.col("item"), F.col("owner_id")), "fetched_at", "page", "pos"
     )
 
 
 def extract_repositories(responses: DataFrame) -> DataFrame:
     """Repository rows of ``/orgs/{org}/repos`` pages; one per id, latest fetch then higher page winning."""
-    items = repository_items(_latest(responses, "org_repos")).drop("url")
-    return latest_per_key(items, "id", item_order()).select(*REPOSITORY_COLUMNS)
+    items = latest_page_items(endpoint(responses, "org_repos"), schemas.REPOSITORY_ITEM)
+    return latest_per_key(repository_rows(items), "id", item_order()).select(*REPOSITORY_COLUMNS)
 
 
-def commit_items(pages: DataFrame) -> DataFrame:
-    """Commit rows linked to an author id, from successful commit pages."""
-    items = page_items(pages, schemas.COMMIT_ITEM)
+def commit_rows(items: DataFrame) -> DataFrame:
+    """Commit rows linked to an author id, from commit page items."""
     return items.filter(F.col("item.author.id").isNotNull()).select(
         F.col("item.sha").alias("sha"),
         parse_api_instant(F.col("item.commit.author.date")).alias("date"),
@@ -197,35 +214,36 @@ def commit_items(pages: DataFrame) -> DataFrame:
         F.col("item.author.id").alias("author_id"),
         "repository_id",
         F.col("item.author.login").alias("author_login"),
-        "fetched_at", "page", "pos", "url",
+        "fetched_at", "page", "pos",
     )
 
 
-def commit_pages(responses: DataFrame) -> DataFrame:
-    return _latest(responses, "commits")
+def commit_items(responses: DataFrame) -> DataFrame:
+    """Commit rows of the latest fetch of every commit page."""
+    return commit_rows(latest_page_items(endpoint(responses, "commits"), schemas.COMMIT_ITEM))
 
 
 def extract_commits(responses: DataFrame) -> DataFrame:
     """Commit rows from commit pages; one per (repository_id, sha), latest fetch winning."""
-    items = commit_items(commit_pages(responses)).drop("url")
-    return latest_per_key(items, ["repository_id", "sha"], item_order()).select(*COMMIT_COLUMNS, "author_login")
+    return latest_per_key(commit_items(responses), ["repository_id", "sha"], item_order()).select(
+        *COMMIT_COLUMNS, "author_login"
+    )
 
 
-def tag_items(pages: DataFrame) -> DataFrame:
-    """Tag rows (non-NULL name and commit sha) from successful tag pages."""
-    items = page_items(pages, schemas.TAG_ITEM)
+def tag_rows(items: DataFrame) -> DataFrame:
+    """Tag rows (non-NULL name and commit sha) from tag page items."""
     return items.filter(F.col("item.name").isNotNull() & F.col("item.commit.sha").isNotNull()).select(
         "repository_id",
         F.col("item.commit.sha").alias("commit_sha"),
         F.col("item.name").alias("name"),
         F.col("item.zipball_url").alias("zipball_url"),
-        "fetched_at", "page", "pos", "url",
+        "fetched_at", "page", "pos",
     )
 
 
 def extract_tags(responses: DataFrame) -> DataFrame:
     """Tags per repository; one row per (repository_id, commit_sha, name)."""
-    items = tag_items(_latest(responses, "tags")).drop("url")
+    items = tag_rows(latest_page_items(endpoint(responses, "tags"), schemas.TAG_ITEM))
     return latest_per_key(items, ["repository_id", "commit_sha", "name"], item_order()).select(
         "repository_id", "commit_sha", "name", "zipball_url"
     )
@@ -233,7 +251,7 @@ def extract_tags(responses: DataFrame) -> DataFrame:
 
 def extract_contributors(responses: DataFrame) -> DataFrame:
     """Contribution counts as the service reports them, per repository and contributor."""
-    items = page_items(_latest(responses, "contributors"), schemas.CONTRIBUTOR_ITEM)
+    items = latest_page_items(endpoint(responses, "contributors"), schemas.CONTRIBUTOR_ITEM)
     rows = items.filter(F.col("item.id").isNotNull()).select(
         "repository_id",
         F.col("item.id").alias("contributor_id"),
@@ -249,34 +267,44 @@ def extract_contributors(responses: DataFrame) -> DataFrame:
 
 def failed_lookups(responses: DataFrame) -> DataFrame:
     """Single-object lookups whose latest fetch failed."""
-    frames = []
     required = {"user": ("id", "login"), "license": ("key",), "repo": ("id",), "languages": ()}
+    out = None
     for name, fields in required.items():
-        latest = _latest(responses, name)
         ok = (F.col("status") == 200) & is_json_object("body")
         for field in fields:
             ok = ok & F.get_json_object("body", f"$.{field}").isNotNull()
-        frames.append(latest.filter(~F.coalesce(ok, F.lit(False))).select(
-            "url", "owner_id", "repository_id", "status", "fetched_at"
-        ))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+
+        def narrow(tagged: DataFrame, ok=ok) -> DataFrame:
+            return tagged.select("url", "owner_id", "repository_id", "status", "fetched_at", "_order",
+                                 F.coalesce(ok, F.lit(False)).alias("ok"))
+
+        latest = latest_rows(endpoint(responses, name), ["url"], narrow)
+        part = latest.filter(~F.col("ok")).drop("ok")
+        out = part if out is None else out.unionByName(part)
     return out
 
 
+def _labelled(responses: DataFrame, names) -> DataFrame:
+    labelled = None
+    for name in names:
+        part = endpoint(responses, name).withColumn("endpoint", F.lit(PAGED_ENDPOINTS[name]))
+        labelled = part if labelled is None else labelled.unionByName(part, allowMissingColumns=True)
+    return labelled.withColumn("base_url", url_base("url"))
+
+
 def latest_pages(responses: DataFrame, names=PAGED) -> DataFrame:
-    """The latest fetch of every (parent, page) of the paged endpoints ``names``.
+    """The latest fetch of every (parent, page) of the paged endpoints ``names``, without bodies.
 
     A parent is its URL without the query (``base_url``); ``items`` is the
     number of items when the body is a JSON array, else NULL.
     """
-    labelled = None
-    for name in names:
-        part = endpoint(responses, name).withColumn("endpoint", F.lit(PAGED_ENDPOINTS[name]))
-        labelled = part if labelled is None else labelled.unionByName(part, allowMissingColumns=True)
-    pages = latest_fetch(labelled.withColumn("base_url", url_base("url")), ["base_url", "page"])
-    return pages.withColumn("items", F.json_array_length("body"))
+    def narrow(tagged: DataFrame) -> DataFrame:
+        return tagged.select(
+            "base_url", "page", "endpoint", "owner_id", "repository_id", "status", "fetched_at", "_order",
+            F.json_array_length("body").alias("items"),
+        )
+
+    return latest_rows(_labelled(responses, names), ["base_url", "page"], narrow)
 
 
 def page_set_status(pages: DataFrame) -> DataFrame:
@@ -323,37 +351,22 @@ def page_sets(responses: DataFrame) -> DataFrame:
     return page_set_status(latest_pages(responses)).drop("k")
 
 
-def complete_pages(responses: DataFrame, name: str) -> DataFrame:
-    """Pages 1..k (latest fetches) of the parents of endpoint ``name`` whose page set is complete."""
-    pages = latest_pages(responses, (name,))
-    done = page_set_status(pages).filter("complete").select("base_url", "k")
+def complete_page_items(responses: DataFrame, name: str, item_schema) -> DataFrame:
+    """Items of pages 1..k (latest fetches) of the parents of endpoint ``name``
+    whose page set is complete; each row keeps ``base_url`` and the path's
+    lower-cased ``login`` so callers can match parents."""
+    done = page_set_status(latest_pages(responses, (name,))).filter("complete").select("base_url", "k")
+    items = latest_page_items(
+        _labelled(responses, (name,)), item_schema, keys=("base_url", "page"),
+        keep=("owner_id", "repository_id", "url", "page", "fetched_at", "login"),
+    )
     return (
-        pages.join(done, "base_url")
+        items.join(done, "base_url")
         .filter((F.col("page") >= 1) & (F.col("page") <= F.col("k")))
-        .drop("k", "items")
+        .drop("k")
     )
 
 
-__all__ = [
-    "account_lookups",
-    "extract_accounts",
-    "extract_licenses",
-    "extract_license_keys",
-    "extract_languages",
-    "extract_members",
-    "extract_repositories",
-    "extract_commits",
-    "extract_tags",
-    "extract_contributors",
-    "failed_lookups",
-    "latest_pages",
-    "page_set_status",
-    "page_sets",
-    "complete_pages",
-    "is_json_array",
-]
-
-
 # Listing web pages.
 
 LISTING_ENTRY_SCHEMA = (
@@ -378,3 +391,12 @@ def extract_listing(pages: DataFrame) -> DataFrame:
     )
     keys = ["organization_id", "fetched_at", "position"]
     return latest_per_key(entries, keys, (F.col("repository"), F.col("datetime_updated")))
+
+
+__all__ = [
+    "account_lookups", "extract_accounts", "extract_licenses", "license_lookups", "extract_license_keys",
+    "language_entries", "languages_of", "extract_languages", "member_items", "member_rows", "extract_members",
+    "repository_row", "repository_rows", "extract_repositories", "commit_rows", "commit_items",
+    "extract_commits", "tag_rows", "extract_tags", "extract_contributors", "failed_lookups", "latest_pages",
+    "page_set_status", "page_sets", "complete_page_items", "extract_listing", "is_json_array", "is_json_object",
+]

@@ -180,7 +180,7 @@ def author_status(items: DataFrame, accounts: DataFrame, responses: DataFrame) -
 
 def unknown_authors(responses: DataFrame, accounts: DataFrame) -> DataFrame:
     """Commit authors with no stored account, and whether their lookup succeeded."""
-    items = extract.commit_items(extract.commit_pages(responses))
+    items = extract.commit_items(responses)
     return author_status(items, accounts, responses).filter(~F.col("stored")).select("author_id", "login", "found")
 
 

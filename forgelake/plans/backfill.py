@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import extract, incremental, reports
 from ..operators.rows import first_per_key, latest_per_key, new_rows, newest_row_per_id
-from ..sources.responses import endpoint, latest_fetch
 from ..session import materialize
 from ..sources.tables import TableStore
 
@@ -74,23 +73,11 @@ def run_organizations(store: TableStore, seeds: DataFrame, responses: DataFrame)
 
 # Licenses.
 
-def license_lookups(responses: DataFrame) -> DataFrame:
-    """The latest ``/licenses/{key}`` fetch of each key in the path (exact case), parsed."""
-    latest = latest_fetch(endpoint(responses, "license"), ["segment"])
-    body = F.from_json("body", schemas.LICENSE_ITEM)
-    parsed = latest.withColumn("b", F.when((F.col("status") == 200) & extract.is_json_object("body"), body))
-    return parsed.select(
-        F.col("segment").alias("path_key"),
-        F.coalesce(F.col("b.key").isNotNull(), F.lit(False)).alias("found"),
-        *[F.col(f"b.{c}").alias(c) for c in LICENSE_COLUMNS],
-    )
-
-
 def plan_licenses(licenses: DataFrame, responses: DataFrame) -> DataFrame:
     """Licenses of the index that are not stored yet, from their successful lookups."""
     wanted = extract.extract_license_keys(responses)
     missing = wanted.join(licenses.select("key").filter(F.col("key").isNotNull()), "key", "left_anti")
-    lookups = license_lookups(responses).filter("found")
+    lookups = extract.license_lookups(responses).filter("found")
     rows = missing.join(lookups, missing.key == lookups.path_key).select(*[lookups[c] for c in LICENSE_COLUMNS])
     return new_rows(rows, licenses, ["key"])
 
@@ -104,7 +91,7 @@ def plan_missing_licenses(keys: DataFrame, licenses: DataFrame, responses: DataF
     """License rows for used ``keys`` (column ``license_key``) the license table lacks."""
     missing = keys.select(F.col("license_key").alias("key")).filter(F.col("key").isNotNull()).distinct()
     missing = missing.join(licenses.select("key").filter(F.col("key").isNotNull()), "key", "left_anti")
-    lookups = license_lookups(responses).filter("found")
+    lookups = extract.license_lookups(responses).filter("found")
     rows = missing.join(lookups, missing.key == lookups.path_key).select(*[lookups[c] for c in LICENSE_COLUMNS])
     return new_rows(rows, licenses, ["key"])
 
@@ -121,14 +108,9 @@ def plan_members(seeds: DataFrame, accounts: DataFrame, members: DataFrame, resp
     orgs = _org_targets(accounts).join(seed_keys, "login", "left_semi")
     with_members = members.select(F.col("organization_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
     targets = orgs.join(with_members, "id", "left_anti")
-    pages = extract.complete_pages(responses, "org_members")
+    pages = extract.complete_page_items(responses, "org_members", schemas.MEMBER_ITEM)
     pages = pages.join(targets, (pages.owner_id == targets.id) & (pages.login == targets.login), "left_semi")
-    items = extract.page_items(pages, schemas.MEMBER_ITEM).filter(
-        F.col("item.id").isNotNull() & F.col("item.login").isNotNull()
-    ).select(
-        F.col("owner_id").alias("organization_id"), F.col("item.id").alias("user_id"),
-        F.col("item.login").alias("login"),
-    )
+    items = extract.member_rows(pages).select("organization_id", "user_id", "login")
     stored = accounts.select(F.col("id").alias("user_id")).filter(F.col("user_id").isNotNull()).distinct()
     lookups = extract.account_lookups(responses)
     found = lookups.filter("found").select("login_key", *ACCOUNT_COLUMNS, "fetched_at", "url")
@@ -159,10 +141,10 @@ def plan_repositories(accounts: DataFrame, repositories: DataFrame, licenses: Da
     """Repositories of organizations that have none yet, and the licenses they need first."""
     owning = repositories.select(F.col("organization_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
     targets = _org_targets(accounts).join(owning, "id", "left_anti")
-    pages = extract.complete_pages(responses, "org_repos")
+    pages = extract.complete_page_items(responses, "org_repos", schemas.REPOSITORY_ITEM)
     pages = pages.join(targets, (pages.owner_id == targets.id) & (pages.login == targets.login), "left_semi")
-    items = extract.repository_items(pages)
-    first = first_per_key(items.drop("url", "fetched_at"), "id", (F.col("page"), F.col("pos")))
+    items = extract.repository_rows(pages)
+    first = first_per_key(items.drop("fetched_at"), "id", (F.col("page"), F.col("pos")))
     rows = new_rows(first.select(*REPOSITORY_COLUMNS), repositories, ["id"])
     needed = plan_missing_licenses(rows.select("license_key"), licenses, responses)
     return rows, needed
@@ -185,7 +167,7 @@ def plan_languages(accounts: DataFrame, repositories: DataFrame, languages: Data
         languages.select(F.col("repository_id").alias("id")).filter(F.col("id").isNotNull()).distinct(),
         "id", "left_anti",
     )
-    fetches = extract.language_fetches(responses)
+    fetches = extract.language_entries(responses)
     fetches = fetches.join(targets, fetches.repository_id == targets.id, "left_semi")
     return extract.languages_of(fetches).dropDuplicates(["repository_id", "language"])
 
@@ -218,9 +200,9 @@ def plan_commits(accounts: DataFrame, repositories: DataFrame, commits: DataFram
     owned = incremental.owned_repositories(repositories, accounts).select("id").distinct()
     with_commits = commits.select(F.col("repository_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
     targets = owned.join(with_commits, "id", "left_anti")
-    pages = extract.complete_pages(responses, "commits")
+    pages = extract.complete_page_items(responses, "commits", schemas.COMMIT_ITEM)
     pages = pages.join(targets, pages.repository_id == targets.id, "left_semi")
-    items = extract.commit_items(pages)
+    items = extract.commit_rows(pages)
     resolved, dropped, new_accounts = resolve_commit_authors(items, accounts, responses)
     rows = latest_per_key(resolved.drop("url", "author_login"), ["repository_id", "sha"], extract.item_order())
     rows = new_rows(rows.select(*COMMIT_COLUMNS), commits, ["repository_id", "sha"])
@@ -238,8 +220,8 @@ def run_commits(store: TableStore, responses: DataFrame) -> LoadResult:
 # Tags.
 
 def tags_from_pages(pages: DataFrame, tags: DataFrame) -> DataFrame:
-    """New (commit_sha, name) pairs of tag pages; the smallest repository's zipball URL wins."""
-    items = extract.tag_items(pages)
+    """New (commit_sha, name) pairs of tag page items; the smallest repository's zipball URL wins."""
+    items = extract.tag_rows(pages)
     ordered = (F.col("repository_id"), -F.unix_micros("fetched_at"), -F.col("page"), -F.col("pos"))
     pairs = first_per_key(
         items.select("commit_sha", "name", "zipball_url", "repository_id", "fetched_at", "page", "pos"),
@@ -251,7 +233,7 @@ def tags_from_pages(pages: DataFrame, tags: DataFrame) -> DataFrame:
 def plan_tags(accounts: DataFrame, repositories: DataFrame, tags: DataFrame, responses: DataFrame) -> DataFrame:
     """New tags of all owned repositories, keyed by commit and tag name."""
     owned = incremental.owned_repositories(repositories, accounts).select("id").distinct()
-    pages = extract.complete_pages(responses, "tags")
+    pages = extract.complete_page_items(responses, "tags", schemas.TAG_ITEM)
     pages = pages.join(owned, pages.repository_id == owned.id, "left_semi")
     return tags_from_pages(pages, tags)
 

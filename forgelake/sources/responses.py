@@ -7,6 +7,8 @@ work the same on live fetches and on saved ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -60,10 +62,49 @@ def endpoint(responses: DataFrame, name: str) -> DataFrame:
 
 
 def latest_fetch(responses: DataFrame, keys=("url",)) -> DataFrame:
-    """The latest fetch of each key (``url`` by default)."""
+    """The latest fetch of each key (``url`` by default), whole rows, bodies included.
+
+    Moves every body through a shuffle; prefer ``latest_rows`` when a job
+    needs only a few fields of each body.
+    """
     return latest_per_key(responses, list(keys), fetch_order())
 
 
+def latest_rows(responses: DataFrame, keys, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows derived from the latest fetch of each key, without moving bodies.
+
+    ``narrow`` turns the responses (given an ``_order`` column to keep) into
+    the few columns a job needs, parsing bodies where they are read.  The
+    latest fetch of each key is found by an aggregate over the keys and the
+    fetch order alone; a semi join then keeps the rows derived from it.  So
+    the only data shuffled are fetch keys and parsed fields, never raw
+    bodies with the many fields no job reads.
+    """
+    keys = list(keys)
+    tagged = responses.withColumn("_order", F.struct(*fetch_order()))
+    marks = tagged.select(*keys, "_order").groupBy(*keys).agg(F.max("_order").alias("_order"))
+    return narrow(tagged).join(marks, [*keys, "_order"], "left_semi").drop("_order")
+
+
+def latest_page_items(responses: DataFrame, item_schema, keys=("url",),
+                      keep=("owner_id", "repository_id", "url", "page", "fetched_at")) -> DataFrame:
+    """Items of the latest fetch of each page key, when that fetch is a successful JSON array.
+
+    One row per item with its 0-based position ``pos`` and the parsed ``item``.
+    """
+    cols = list(dict.fromkeys([*keys, *keep]))
+    items = F.from_json("body", ArrayType(item_schema))
+
+    def narrow(tagged: DataFrame) -> DataFrame:
+        return (
+            tagged.filter(ok_array())
+            .select(*cols, "_order", F.posexplode(items).alias("pos", "item"))
+            .filter(F.col("item").isNotNull())
+        )
+
+    return latest_rows(responses, keys, narrow)
+
+
 def ok_array() -> Column:
     """A successful page: status 200 and a JSON array body."""
     return (F.col("status") == 200) & is_json_array("body")
