@@ -37,9 +37,12 @@ ACTIVITY_RANGE = ("2024-06-10", "2024-06-17")
 
 
 def activity_between(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily activity for the UTC days 2024-06-10 up to, not including, 2024-06-17."""
+    """Daily activity for the UTC days 2024-06-10 up to, not including, 2024-06-17,
+    persisted partitioned by day (only those days are replaced) and read back."""
     t = _tables(spark, data_dir)
-    return reports.activity_between(t.repo_activity, *ACTIVITY_RANGE)
+    path = work_folder(spark, "daily-activity")
+    reports.persist_by_day(reports.activity_between(t.repo_activity, *ACTIVITY_RANGE), path)
+    return reports.read_by_day(spark, path, *ACTIVITY_RANGE)
 
 
 def language_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,28 @@ def activity_between(activity: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
+def persist_by_day(daily: DataFrame, path: str) -> None:
+    """Write daily counts partitioned by ``date``, replacing only the days present in ``daily``.
+
+    Dynamic partition overwrite leaves every other day's folder untouched,
+    so re-running one range never rewrites the rest of history.
+    """
+    (
+        daily.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(path)
+    )
+
+
+def read_by_day(spark, path: str, start: str, end: str) -> DataFrame:
+    """Daily counts persisted by ``persist_by_day`` for the days ``start <= date < end``."""
+    schema = "repository_id BIGINT, number_of_activities BIGINT, date DATE"
+    stored = spark.read.schema(schema).parquet(path)
+    kept = stored.filter((F.col("date") >= F.lit(start).cast("date")) & (F.col("date") < F.lit(end).cast("date")))
+    return kept.select("repository_id", "date", "number_of_activities")
+
+
 def language_usage(languages: DataFrame, repositories: DataFrame) -> DataFrame:
     """Bytes of code and distinct repositories per language (inner join: orphans drop out).
 

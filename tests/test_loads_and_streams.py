@@ -115,3 +115,19 @@ def test_drain_stream_loads_staged_files_once(spark, tables):
     stored = tables.commits.select("repository_id", "sha").distinct()
     expected = valid.join(stored, ["repository_id", "sha"], "left_anti")
     assert _rows(added.select("repository_id", "sha")) == _rows(expected)
+
+
+def test_persist_by_day_replaces_only_the_written_days(spark):
+    import datetime as dt
+
+    from forgelake.operators.reports import persist_by_day, read_by_day
+
+    path = work_folder(spark, "by-day-test")
+    day = dt.date
+    first = spark.createDataFrame([(1, day(2024, 6, 9), 5), (1, day(2024, 6, 10), 6), (2, day(2024, 6, 11), 7)],
+                                  "repository_id bigint, date date, number_of_activities bigint")
+    persist_by_day(first, path)
+    second = spark.createDataFrame([(3, day(2024, 6, 10), 1)], "repository_id bigint, date date, number_of_activities bigint")
+    persist_by_day(second, path)
+    got = sorted(tuple(r) for r in read_by_day(spark, path, "2024-06-01", "2024-07-01").collect())
+    assert got == [(1, day(2024, 6, 9), 5), (2, day(2024, 6, 11), 7), (3, day(2024, 6, 10), 1)]
