@@ -35,7 +35,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("name", list(CASES))
 def test_extraction_matches_row_by_row_version(spark, folder, name):
     data_dir = data_root() / folder
