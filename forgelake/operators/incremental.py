@@ -89,8 +89,9 @@ def unknown_license_keys(repositories: DataFrame, licenses: DataFrame) -> DataFr
     """License keys used by repositories but missing from the license table."""
     used = repositories.filter(F.col("license_key").isNotNull())
     known = _keys(licenses, "key", "license_key")
+    # The license catalogue is a fixed list, small enough to broadcast.
     return (
-        used.join(known, "license_key", "left_anti")
+        used.join(F.broadcast(known), "license_key", "left_anti")
         .groupBy("license_key").agg(F.count_distinct("id").alias("number_of_repositories"))
     )
 

@@ -112,7 +112,9 @@ def license_usage(licenses: DataFrame, repositories: DataFrame) -> DataFrame:
         repositories.filter(F.col("license_key").isNotNull())
         .groupBy("license_key").agg(F.count("id").alias("n"))
     )
-    joined = licenses.join(per_key, licenses.key == per_key.license_key, "inner")
+    # The license catalogue is a fixed list (it does not grow with the data),
+    # so it is broadcast to where the per-key counts are.
+    joined = F.broadcast(licenses).join(per_key, licenses.key == per_key.license_key, "inner")
     return (
         joined.groupBy("key", "name")
         .agg(F.sum("n").cast("bigint").alias("number_of_repositories"))

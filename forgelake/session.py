@@ -58,3 +58,26 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Only needed where the package is not installed on the cluster's nodes:
+    it zips the package on the driver and hands it to ``addPyFile``, which
+    distributes it with the application.  The steps that run Python on
+    executors are the listing page parser and live fetching.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="forgelake-package-"), "forgelake.zip")
+    with zipfile.ZipFile(archive, "w") as zipped:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zipped.write(path, os.path.relpath(path, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)

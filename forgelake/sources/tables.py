@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from .. import schemas
 from ..session import checkpoint_dir, materialize
@@ -80,10 +81,23 @@ class TableStore:
     def replace(self, name: str, rows: DataFrame) -> None:
         raise NotImplementedError
 
+    def claim(self, run_id: str) -> None:
+        """Record that run ``run_id`` is under way; raise ``RunClaimed`` if it already was.
+
+        Scheduled jobs claim their run (say, the hour they refresh) before the
+        first write, so a second, overlapping run of the same slot stops
+        instead of appending the same rows again.
+        """
+        raise NotImplementedError
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
 
+class RunClaimed(RuntimeError):
+    """Another run with the same id has already started."""
+
+
 class FrameStore(TableStore):
     """Tables as DataFrames, with appends kept as reliable checkpoints.
 
@@ -95,6 +109,7 @@ class FrameStore(TableStore):
     def __init__(self, tables: Tables | dict[str, DataFrame]):
         self._base = tables
         self._current: dict[str, DataFrame] = {}
+        self._runs: set[str] = set()
         self.appended: dict[str, list[DataFrame]] = {}
 
     def read(self, name: str) -> DataFrame:
@@ -111,12 +126,16 @@ class FrameStore(TableStore):
     def replace(self, name: str, rows: DataFrame) -> None:
         self._current[name] = materialize(conform(rows, name))
 
+    def claim(self, run_id: str) -> None:
+        if run_id in self._runs:
+            raise RunClaimed(run_id)
+        self._runs.add(run_id)
+
     def appended_rows(self, name: str) -> DataFrame:
         """Every row appended to ``name`` so far (empty if none)."""
         frames = self.appended.get(name, [])
         if not frames:
-            base = self.read(name)
-            return base.limit(0)
+            return self.read(name).limit(0)
         out = frames[0]
         for df in frames[1:]:
             out = out.unionByName(df)
@@ -126,20 +145,34 @@ class FrameStore(TableStore):
 class ParquetStore(TableStore):
     """Parquet tables on shared storage, one folder per table.
 
-    An append adds a uniquely named part folder below the table's folder, so
-    concurrent readers never see a half-written file set and a failed task
-    is retried by Spark's commit protocol.  A replacement writes a new
-    version folder and switches readers to it; the old one is left in place
-    for readers still using it.
+    An append adds a uniquely named part folder below the table's current
+    folder, so a failed write leaves no visible rows (Spark's commit
+    protocol) and readers never see part of an append.  A replacement
+    writes a new version folder and then a one-row pointer naming it, which
+    every later reader follows; older versions stay for readers still on
+    them.  Run claims are folders below ``_runs``, written with
+    ``errorifexists`` so a second claim of the same id fails.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._versions: dict[str, str] = {}
+
+    def _pointer(self, name: str) -> str:
+        return f"{self.root}/_current/{name}"
 
     def _location(self, name: str) -> str:
-        return self._versions.get(name, f"{self.root}/{name}")
+        try:
+            row = self.spark.read.parquet(self._pointer(name)).first()
+        except AnalysisException:
+            row = None
+        return row["location"] if row else f"{self.root}/{name}"
+
+    def create(self, names=tuple(schemas.STORED_TABLES)) -> None:
+        """Create the named tables empty, leaving existing ones untouched."""
+        for name in names:
+            empty = self.spark.createDataFrame([], _SCHEMAS[name])
+            empty.write.mode("ignore").parquet(f"{self._location(name)}/part-initial")
 
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read.option("recursiveFileLookup", "true")
@@ -151,9 +184,17 @@ class ParquetStore(TableStore):
         return self.spark.read.parquet(path)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        path = f"{self.root}/{name}-v{uuid.uuid4().hex}"
-        conform(rows, name).write.mode("errorifexists").parquet(f"{path}/base")
-        self._versions[name] = path
+        location = f"{self.root}/{name}-v{uuid.uuid4().hex}"
+        conform(rows, name).write.mode("errorifexists").parquet(f"{location}/part-base")
+        pointer = self.spark.createDataFrame([(location,)], "location string")
+        pointer.coalesce(1).write.mode("overwrite").parquet(self._pointer(name))
+
+    def claim(self, run_id: str) -> None:
+        marker = self.spark.createDataFrame([(run_id,)], "run_id string").coalesce(1)
+        try:
+            marker.write.mode("errorifexists").parquet(f"{self.root}/_runs/{run_id}")
+        except AnalysisException as error:
+            raise RunClaimed(run_id) from error
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

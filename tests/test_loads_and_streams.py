@@ -131,3 +131,30 @@ def test_persist_by_day_replaces_only_the_written_days(spark):
     persist_by_day(second, path)
     got = sorted(tuple(r) for r in read_by_day(spark, path, "2024-06-01", "2024-07-01").collect())
     assert got == [(1, day(2024, 6, 9), 5), (2, day(2024, 6, 11), 7), (3, day(2024, 6, 10), 1)]
+
+
+def test_parquet_store_appends_replaces_and_claims(spark):
+    from forgelake.sources.tables import ParquetStore, RunClaimed
+
+    root = work_folder(spark, "store-test")
+    store = ParquetStore(spark, root)
+    store.create(["repo_languages"])
+    assert store["repo_languages"].count() == 0
+    rows = spark.createDataFrame([(1, "C", 10), (2, "Go", 20)], "repository_id bigint, language string, used_count bigint")
+    store.append("repo_languages", rows)
+    store.append("repo_languages", rows.limit(1))
+    assert store["repo_languages"].count() == 3
+    store.replace("repo_languages", rows.filter("repository_id = 2"))
+    assert [tuple(r) for r in ParquetStore(spark, root)["repo_languages"].collect()] == [(2, "Go", 20)]
+    store.claim("hour-1")
+    with pytest.raises(RunClaimed):
+        ParquetStore(spark, root).claim("hour-1")
+
+
+def test_overlapping_hourly_run_stops_before_writing(spark, tables):
+    from forgelake.sources.tables import RunClaimed
+
+    store = FrameStore(tables)
+    refresh.run_hourly_refresh(store, tables.listing_pages, tables.api_responses, run_id="2024-06-30T10")
+    with pytest.raises(RunClaimed):
+        refresh.run_hourly_refresh(store, tables.listing_pages, tables.api_responses, run_id="2024-06-30T10")
