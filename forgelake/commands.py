@@ -93,6 +93,17 @@ def organization_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.organization_people(t.accounts, t.org_members)
 
 
+def monthly_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct commits and authors per repository and month."""
+    return reports.monthly_commits(_tables(spark, data_dir).commits)
+
+
+def organization_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of code per organization and language, with its share."""
+    t = _tables(spark, data_dir)
+    return reports.organization_languages(t.accounts, t.repositories, t.repo_languages)
+
+
 # Checks.
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -299,6 +299,48 @@ def organization_people(accounts: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def monthly_commits(commits: DataFrame) -> DataFrame:
+    """Distinct commits and authors per repository and UTC calendar month of the author date.
+
+    Commits without a date, sha or repository are left out; a commit stored
+    twice counts once.
+    """
+    dated = commits.filter(F.col("repository_id").isNotNull() & F.col("sha").isNotNull() & F.col("date").isNotNull())
+    return (
+        dated.groupBy("repository_id", F.trunc(F.to_date("date"), "month").alias("month"))
+        .agg(F.count_distinct("sha").alias("number_of_commits"),
+             F.count_distinct("author_id").alias("number_of_authors"))
+        .orderBy(F.col("month").desc(), F.col("number_of_commits").desc())
+    )
+
+
+def organization_languages(accounts: DataFrame, repositories: DataFrame, languages: DataFrame) -> DataFrame:
+    """Bytes of code per organization and language, with the language's share of the organization's bytes.
+
+    A repository counts once per organization however often it is stored;
+    language rows count as stored.  The organization total is an aggregate
+    joined back on the organization id (no window, so a large organization
+    is combined map-side like any other).
+    """
+    owned = repositories.filter(F.col("id").isNotNull() & F.col("organization_id").isNotNull()).select(
+        F.col("id").alias("repository_id"), "organization_id"
+    ).distinct()
+    orgs = organizations(accounts).filter(F.col("id").isNotNull()).select(
+        F.col("id").alias("organization_id")).distinct()
+    rows = (
+        languages.filter(F.col("repository_id").isNotNull())
+        .join(owned.join(orgs, "organization_id", "left_semi"), "repository_id")
+        .groupBy("organization_id", "language")
+        .agg(F.sum("used_count").cast("bigint").alias("number_of_bytes"),
+             F.count_distinct("repository_id").alias("number_of_repositories"))
+    )
+    totals = rows.groupBy("organization_id").agg(F.sum("number_of_bytes").alias("total"))
+    return rows.join(totals, "organization_id").select(
+        "organization_id", "language", "number_of_bytes", "number_of_repositories",
+        F.when(F.col("total") > 0, F.col("number_of_bytes") / F.col("total")).alias("share"),
+    )
+
+
 # Reference SQL of each report, written independently of the DataFrame code
 # (plain joins, no pre-aggregation), over views named after the tables.
 DAILY_ACTIVITY_SQL = """
@@ -416,3 +458,28 @@ CONTRIBUTIONS_SQL = """
 SELECT repository_id, author_id AS contributor_id, count(*) AS contributions
 FROM commits WHERE repository_id IS NOT NULL AND author_id IS NOT NULL GROUP BY 1, 2
 """
+
+MONTHLY_COMMITS_SQL = """
+SELECT repository_id, CAST(date_trunc('month', date) AS DATE) AS month,
+       count(DISTINCT sha) AS number_of_commits, count(DISTINCT author_id) AS number_of_authors
+FROM commits
+WHERE repository_id IS NOT NULL AND sha IS NOT NULL AND date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ORGANIZATION_LANGUAGES_SQL = """
+WITH owned AS (
+  SELECT DISTINCT r.id AS repository_id, r.organization_id
+  FROM repositories r
+  WHERE r.id IS NOT NULL
+    AND r.organization_id IN (SELECT id FROM accounts WHERE type = 'Organization' AND id IS NOT NULL)),
+per AS (
+  SELECT o.organization_id, l.language, CAST(sum(l.used_count) AS BIGINT) AS number_of_bytes,
+         count(DISTINCT l.repository_id) AS number_of_repositories
+  FROM repo_languages l JOIN owned o ON o.repository_id = l.repository_id
+  GROUP BY 1, 2)
+SELECT organization_id, language, number_of_bytes, number_of_repositories,
+       CASE WHEN sum(number_of_bytes) OVER (PARTITION BY organization_id) > 0
+            THEN number_of_bytes / sum(number_of_bytes) OVER (PARTITION BY organization_id) END AS share
+FROM per
+"""

@@ -24,6 +24,8 @@ CASES = [
     (commands.orphan_references, checks.ORPHAN_REFERENCES_SQL),
     (commands.shared_commit_shas, checks.SHARED_COMMIT_SHAS_SQL),
     (commands.rebuild_contributors, reports.CONTRIBUTIONS_SQL),
+    (commands.monthly_commits, reports.MONTHLY_COMMITS_SQL),
+    (commands.organization_languages, reports.ORGANIZATION_LANGUAGES_SQL),
     (commands.seed_organizations, incremental.SEED_ORGANIZATIONS_SQL),
     (commands.pending_seeds, incremental.PENDING_SEEDS_SQL),
     (commands.organization_accounts, incremental.ORGANIZATION_ACCOUNTS_SQL),
