@@ -312,35 +312,46 @@ def page_set_status(pages: DataFrame) -> DataFrame:
 
     ``k`` is the smallest page that is a JSON array of fewer than a full page
     of items; the set is complete when pages 1..k are all status 200 arrays
-    and those before ``k`` are full.  Two aggregates and one join on the
-    parent: no page list is ever gathered into one row.
+    and those before ``k`` are full.  Equivalently: page ``k`` has status
+    200, no page before it breaks the run (anything but a full status-200
+    array), and no page number before it is missing.  The first missing
+    page comes from an anti join keyed by (parent, page) and the rest from
+    per-parent aggregates, so a parent with a huge number of pages is
+    spread over many tasks and never sent to one as a whole.
     """
+    short = F.col("items") < PAGE_SIZE
+    full = (F.col("status") == 200) & (F.col("items") == PAGE_SIZE)
+    numbered = pages.filter(F.col("page") >= 1)
     ends = pages.groupBy("base_url").agg(
-        F.min(F.when(F.col("items") < PAGE_SIZE, F.col("page"))).alias("k"),
+        F.min(F.when(short, F.col("page"))).alias("k"),
+        F.min_by(F.struct("status", "items"), F.when(short, F.col("page"))).alias("at_k"),
+        F.min(F.when((F.col("page") >= 1) & ~short & ~full, F.col("page"))).alias("broken"),
         F.count_distinct("page").cast("int").alias("pages"),
         F.max_by(F.struct("endpoint", "owner_id", "repository_id"), F.struct("fetched_at", "page")).alias("last"),
     )
-    good = (F.col("status") == 200) & F.col("items").isNotNull() & (
-        (F.col("page") == F.col("k")) | (F.col("items") == PAGE_SIZE)
+    present = numbered.select("base_url", "page")
+    starts = present.unionByName(ends.select("base_url", F.lit(0).alias("page")))
+    followed = present.select("base_url", (F.col("page") - 1).alias("page"))
+    gaps = (
+        starts.join(followed, ["base_url", "page"], "left_anti")
+        .groupBy("base_url").agg(F.min(F.col("page") + 1).alias("missing"))
     )
-    scored = (
-        pages.select("base_url", "page", "status", "items")
-        .join(ends.select("base_url", "k"), "base_url")
-        .filter(F.col("k").isNotNull() & (F.col("page") >= 1) & (F.col("page") <= F.col("k")))
-        .groupBy("base_url")
-        .agg(
-            F.count_distinct(F.when(good, F.col("page"))).alias("good_pages"),
-            F.sum(F.when(good, F.col("items"))).alias("good_items"),
-        )
+    status = ends.join(gaps, "base_url", "left")
+    complete = F.coalesce(
+        F.col("k").isNotNull()
+        & (F.col("at_k.status") == 200)
+        & (F.col("broken").isNull() | (F.col("broken") > F.col("k")))
+        & (F.col("missing") > F.col("k")),
+        F.lit(False),
     )
-    complete = F.coalesce(F.col("k").isNotNull() & (F.col("good_pages") == F.col("k")), F.lit(False))
-    return ends.join(scored, "base_url", "left").select(
+    total = (F.col("k") - 1) * PAGE_SIZE + F.col("at_k.items")
+    return status.select(
         "base_url",
         F.col("last.endpoint").alias("endpoint"),
         F.col("last.owner_id").alias("owner_id"),
         F.col("last.repository_id").alias("repository_id"),
         "pages",
-        F.when(complete, F.col("good_items").cast("bigint")).alias("items"),
+        F.when(complete, total.cast("bigint")).alias("items"),
         complete.alias("complete"),
         "k",
     )
@@ -355,16 +366,14 @@ def complete_page_items(responses: DataFrame, name: str, item_schema) -> DataFra
     """Items of pages 1..k (latest fetches) of the parents of endpoint ``name``
     whose page set is complete; each row keeps ``base_url`` and the path's
     lower-cased ``login`` so callers can match parents."""
-    done = page_set_status(latest_pages(responses, (name,))).filter("complete").select("base_url", "k")
+    done = page_set_status(latest_pages(responses, (name,))).filter("complete")
+    # One row per page to load, so the join below is keyed by (parent, page).
+    wanted = done.select("base_url", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("page"))
     items = latest_page_items(
         _labelled(responses, (name,)), item_schema, keys=("base_url", "page"),
         keep=("owner_id", "repository_id", "url", "page", "fetched_at", "login"),
     )
-    return (
-        items.join(done, "base_url")
-        .filter((F.col("page") >= 1) & (F.col("page") <= F.col("k")))
-        .drop("k")
-    )
+    return items.join(wanted, ["base_url", "page"], "left_semi")
 
 
 # Listing web pages.
