@@ -23,7 +23,7 @@ from ..functions.columns import (
     url_base,
 )
 from ..functions.html import listing_rows
-from ..sources.responses import PAGED_ENDPOINTS, endpoint, latest_page_items, latest_rows
+from ..sources.responses import PAGED_ENDPOINTS, classify, endpoint, latest_page_items, latest_rows
 from .rows import latest_per_key
 
 PAGED = tuple(PAGED_ENDPOINTS)
@@ -268,27 +268,28 @@ def extract_contributors(responses: DataFrame) -> DataFrame:
 def failed_lookups(responses: DataFrame) -> DataFrame:
     """Single-object lookups whose latest fetch failed."""
     required = {"user": ("id", "login"), "license": ("key",), "repo": ("id",), "languages": ()}
-    out = None
+    has_fields = None
     for name, fields in required.items():
-        ok = (F.col("status") == 200) & is_json_object("body")
+        test = F.lit(True)
         for field in fields:
-            ok = ok & F.get_json_object("body", f"$.{field}").isNotNull()
+            test = test & F.get_json_object("body", f"$.{field}").isNotNull()
+        has_fields = (F.when(F.col("endpoint") == name, test) if has_fields is None
+                      else has_fields.when(F.col("endpoint") == name, test))
+    ok = F.coalesce((F.col("status") == 200) & is_json_object("body") & has_fields, F.lit(False))
 
-        def narrow(tagged: DataFrame, ok=ok) -> DataFrame:
-            return tagged.select("url", "owner_id", "repository_id", "status", "fetched_at", "_order",
-                                 F.coalesce(ok, F.lit(False)).alias("ok"))
+    def narrow(tagged: DataFrame) -> DataFrame:
+        return tagged.select("url", "owner_id", "repository_id", "status", "fetched_at", "_order", ok.alias("ok"))
 
-        latest = latest_rows(endpoint(responses, name), ["url"], narrow)
-        part = latest.filter(~F.col("ok")).drop("ok")
-        out = part if out is None else out.unionByName(part)
-    return out
+    latest = latest_rows(classify(responses, required), ["url"], narrow)
+    return latest.filter(~F.col("ok")).drop("ok")
 
 
 def _labelled(responses: DataFrame, names) -> DataFrame:
-    labelled = None
-    for name in names:
-        part = endpoint(responses, name).withColumn("endpoint", F.lit(PAGED_ENDPOINTS[name]))
-        labelled = part if labelled is None else labelled.unionByName(part, allowMissingColumns=True)
+    """Paged responses of ``names`` in one scan, with the short endpoint name and ``base_url``."""
+    short = F.col("endpoint")
+    for name, segment in PAGED_ENDPOINTS.items():
+        short = F.when(F.col("endpoint") == name, F.lit(segment)).otherwise(short)
+    labelled = classify(responses, names).withColumn("endpoint", short)
     return labelled.withColumn("base_url", url_base("url"))
 
 

@@ -61,6 +61,31 @@ def endpoint(responses: DataFrame, name: str) -> DataFrame:
     return out
 
 
+def classify(responses: DataFrame, names) -> DataFrame:
+    """Responses of any of the endpoints ``names`` in one pass, labelled.
+
+    Adds ``endpoint`` (the name), ``path``, the path's first variable part
+    verbatim (``segment``) and lower-cased (``login``), and the repository
+    name lower-cased (``repo_name``, empty where the path has none).  One
+    scan labels every endpoint, where a union of per-endpoint filters would
+    read the table once per endpoint.
+    """
+    names = list(names)
+    path = F.col("path")
+    label = None
+    for name in names:
+        test = path.rlike(ENDPOINT_PATHS[name])
+        label = F.when(test, F.lit(name)) if label is None else label.when(test, F.lit(name))
+    out = responses.withColumn("path", url_path("url")).withColumn("endpoint", label)
+    out = out.filter(F.col("endpoint").isNotNull())
+    first = F.regexp_extract(path, r"^(?:/[^/]+)*?/(?:users|orgs|licenses|repos)/([^/]+)", 1)
+    return (
+        out.withColumn("segment", first)
+        .withColumn("login", F.lower("segment"))
+        .withColumn("repo_name", F.lower(F.regexp_extract(path, r"/repos/[^/]+/([^/]+)", 1)))
+    )
+
+
 def latest_fetch(responses: DataFrame, keys=("url",)) -> DataFrame:
     """The latest fetch of each key (``url`` by default), whole rows, bodies included.
 
