@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import checks, extract, incremental, reports
 from .plans import backfill, daily, refresh
-from .session import configure
+from .session import configure, materialize
 from .sources import fetch, staging
 from .sources.tables import FrameStore, Tables, table_path, work_folder
 from .streaming import activity
@@ -384,8 +384,10 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(t: Tables) -> DataFrame:
+    """The change feed, computed once: it is small (recently active
+    repositories only) and every refresh step reads it."""
     feed = refresh.plan_feed(t.listing_pages, t.accounts, t.repositories, t.api_responses)
-    return refresh.change_feed_rows(feed, t.accounts)
+    return materialize(refresh.change_feed_rows(feed, t.accounts))
 
 
 def detect_activity(spark: SparkSession, data_dir: str) -> DataFrame:
