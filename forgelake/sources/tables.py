@@ -67,6 +67,11 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def register_views(self, names=ALL_TABLES) -> None:
+        """Expose the tables to SQL users as temporary views under their names."""
+        for name in names:
+            self[name].createOrReplaceTempView(name)
+
 
 class TableStore:
     """Stored tables a load job reads and appends to."""
