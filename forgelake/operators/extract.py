@@ -410,3 +410,175 @@ __all__ = [
     "extract_commits", "tag_rows", "extract_tags", "extract_contributors", "failed_lookups", "latest_pages",
     "page_set_status", "page_sets", "complete_page_items", "extract_listing", "is_json_array", "is_json_object",
 ]
+
+
+# Reference SQL for DuckDB over a view named ``api_responses``, written from
+# the extraction rules with window functions and DuckDB's JSON functions.
+_PATHS = """
+  SELECT *, regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path,
+         CASE WHEN json_valid(body) THEN json_type(body) END AS kind
+  FROM api_responses
+"""
+
+
+def _latest_items_sql(path_pattern: str, item_type: str) -> str:
+    return f"""
+  l AS (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page DESC) AS rn
+    FROM ({_PATHS}) WHERE regexp_full_match(path, '{path_pattern}')),
+  ok AS (
+    SELECT owner_id, repository_id, fetched_at, page, json_transform(body, '{item_type}') AS items
+    FROM l WHERE rn = 1 AND status = 200 AND kind = 'ARRAY'),
+  i AS (
+    SELECT owner_id, repository_id, fetched_at, page, pos, items[pos] AS item
+    FROM ok, generate_series(1, len(items)) AS g(pos))
+"""
+
+
+EXTRACT_LANGUAGES_SQL = f"""
+WITH f AS (
+  SELECT *, row_number() OVER (PARTITION BY repository_id ORDER BY fetched_at DESC, page DESC) AS rn
+  FROM ({_PATHS}) WHERE regexp_matches(path, '/repos/[^/]+/[^/]+/languages$') AND repository_id IS NOT NULL)
+SELECT repository_id, e.key AS language, CAST(e.value AS BIGINT) AS used_count
+FROM (SELECT repository_id, unnest(map_entries(json_transform(body, '"MAP(VARCHAR, BIGINT)"'))) AS e
+      FROM f WHERE rn = 1 AND status = 200 AND kind = 'OBJECT')
+"""
+
+EXTRACT_TAGS_SQL = "WITH " + _latest_items_sql(
+    "/repos/[^/]+/[^/]+/tags", '[{"name": "VARCHAR", "zipball_url": "VARCHAR", "commit": {"sha": "VARCHAR"}}]'
+) + """
+SELECT repository_id, commit_sha, name, zipball_url FROM (
+  SELECT repository_id, item.commit.sha AS commit_sha, item.name AS name, item.zipball_url AS zipball_url,
+         row_number() OVER (PARTITION BY repository_id, item.commit.sha, item.name
+                            ORDER BY fetched_at DESC, page DESC, pos DESC) AS rn
+  FROM i WHERE item.name IS NOT NULL AND item.commit.sha IS NOT NULL)
+WHERE rn = 1
+"""
+
+EXTRACT_CONTRIBUTORS_SQL = "WITH " + _latest_items_sql(
+    "/repos/[^/]+/[^/]+/contributors", '[{"id": "BIGINT", "contributions": "BIGINT"}]'
+) + """
+SELECT repository_id, contributor_id, contributions FROM (
+  SELECT repository_id, item.id AS contributor_id, item.contributions AS contributions,
+         row_number() OVER (PARTITION BY repository_id, item.id ORDER BY fetched_at DESC, page DESC, pos DESC) AS rn
+  FROM i WHERE item.id IS NOT NULL)
+WHERE rn = 1
+"""
+
+EXTRACT_MEMBERS_SQL = "WITH " + _latest_items_sql(
+    "/orgs/[^/]+/members", '[{"id": "BIGINT", "login": "VARCHAR"}]'
+) + """
+SELECT organization_id, user_id, login FROM (
+  SELECT owner_id AS organization_id, item.id AS user_id, item.login AS login,
+         row_number() OVER (PARTITION BY owner_id, item.id ORDER BY fetched_at DESC, page DESC, pos DESC) AS rn
+  FROM i WHERE item.id IS NOT NULL AND item.login IS NOT NULL)
+WHERE rn = 1
+"""
+
+EXTRACT_LICENSE_KEYS_SQL = f"""
+WITH l AS (
+  SELECT *, row_number() OVER (ORDER BY fetched_at DESC, page DESC) AS rn
+  FROM ({_PATHS}) WHERE path = '/licenses')
+SELECT DISTINCT item.key AS key
+FROM (SELECT unnest(json_transform(body, '[{{"key": "VARCHAR"}}]')) AS item
+      FROM l WHERE rn = 1 AND status = 200 AND kind = 'ARRAY')
+WHERE item.key IS NOT NULL
+"""
+
+_COMMIT_ITEM_TYPE = (
+    '[{"sha": "VARCHAR", "html_url": "VARCHAR", "commit": {"author": {"date": "VARCHAR"}, '
+    '"message": "VARCHAR", "comment_count": "INTEGER"}, "author": {"id": "BIGINT", "login": "VARCHAR"}}]'
+)
+
+EXTRACT_COMMITS_SQL = "WITH " + _latest_items_sql("/repos/[^/]+/[^/]+/commits", _COMMIT_ITEM_TYPE) + """
+SELECT sha, date, message, comment_count, html_url, author_id, repository_id, author_login FROM (
+  SELECT item.sha AS sha, try_strptime(item.commit.author.date, '%Y-%m-%dT%H:%M:%SZ') AS date,
+         item.commit.message AS message, item.commit.comment_count AS comment_count, item.html_url AS html_url,
+         item.author.id AS author_id, repository_id, item.author.login AS author_login,
+         row_number() OVER (PARTITION BY repository_id, item.sha ORDER BY fetched_at DESC, page DESC, pos DESC) AS rn
+  FROM i WHERE item.author.id IS NOT NULL)
+WHERE rn = 1
+"""
+
+_REPOSITORY_ITEM_TYPE = (
+    '[{"id": "BIGINT", "name": "VARCHAR", "full_name": "VARCHAR", "html_url": "VARCHAR", "description": "VARCHAR", '
+    '"created_at": "VARCHAR", "updated_at": "VARCHAR", "pushed_at": "VARCHAR", "homepage": "VARCHAR", '
+    '"size": "INTEGER", "stargazers_count": "INTEGER", "watchers_count": "INTEGER", "forks_count": "INTEGER", '
+    '"open_issues_count": "INTEGER", "license": {"key": "VARCHAR"}}]'
+)
+
+EXTRACT_REPOSITORIES_SQL = "WITH " + _latest_items_sql("/orgs/[^/]+/repos", _REPOSITORY_ITEM_TYPE) + """
+SELECT id, name, full_name, html_url, description, created_at, updated_at, pushed_at, homepage, size,
+       stargazers_count, watchers_count, forks_count, open_issues_count, license_key, organization_id FROM (
+  SELECT item.id AS id, item.name AS name, item.full_name AS full_name, item.html_url AS html_url,
+         item.description AS description,
+         try_strptime(item.created_at, '%Y-%m-%dT%H:%M:%SZ') AS created_at,
+         try_strptime(item.updated_at, '%Y-%m-%dT%H:%M:%SZ') AS updated_at,
+         try_strptime(item.pushed_at, '%Y-%m-%dT%H:%M:%SZ') AS pushed_at,
+         item.homepage AS homepage, item.size AS size, item.stargazers_count AS stargazers_count,
+         item.watchers_count AS watchers_count, item.forks_count AS forks_count,
+         item.open_issues_count AS open_issues_count,
+         CASE WHEN item.license.key = 'other' THEN NULL ELSE item.license.key END AS license_key,
+         owner_id AS organization_id,
+         row_number() OVER (PARTITION BY item.id ORDER BY fetched_at DESC, page DESC, pos DESC) AS rn
+  FROM i WHERE item.id IS NOT NULL)
+WHERE rn = 1
+"""
+
+EXTRACT_ACCOUNTS_SQL = f"""
+WITH l AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page DESC) AS rn
+  FROM ({_PATHS}) WHERE regexp_full_match(path, '/users/[^/]+')),
+a AS (
+  SELECT url, fetched_at, json_transform(body, '{{"id": "BIGINT", "login": "VARCHAR", "html_url": "VARCHAR",
+    "type": "VARCHAR", "name": "VARCHAR", "blog": "VARCHAR", "location": "VARCHAR", "email": "VARCHAR",
+    "public_repos": "INTEGER", "followers": "INTEGER", "following": "INTEGER", "created_at": "VARCHAR",
+    "updated_at": "VARCHAR"}}') AS b
+  FROM l WHERE rn = 1 AND status = 200 AND kind = 'OBJECT')
+SELECT id, login, html_url, type, name, blog, location, email, public_repos, followers, following,
+       created_at, updated_at FROM (
+  SELECT b.id AS id, b.login AS login, b.html_url AS html_url, b.type AS type, b.name AS name, b.blog AS blog,
+         b.location AS location, b.email AS email, b.public_repos AS public_repos, b.followers AS followers,
+         b.following AS following, try_strptime(b.created_at, '%Y-%m-%dT%H:%M:%SZ') AS created_at,
+         try_strptime(b.updated_at, '%Y-%m-%dT%H:%M:%SZ') AS updated_at,
+         row_number() OVER (PARTITION BY b.id ORDER BY fetched_at DESC, url DESC) AS rn2
+  FROM a WHERE b.id IS NOT NULL AND b.login IS NOT NULL)
+WHERE rn2 = 1
+"""
+
+EXTRACT_LICENSES_SQL = f"""
+WITH l AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page DESC) AS rn
+  FROM ({_PATHS}) WHERE regexp_full_match(path, '/licenses/[^/]+')),
+a AS (
+  SELECT url, fetched_at, json_transform(body, '{{"key": "VARCHAR", "name": "VARCHAR", "spdx_id": "VARCHAR",
+    "html_url": "VARCHAR", "description": "VARCHAR", "implementation": "VARCHAR"}}') AS b
+  FROM l WHERE rn = 1 AND status = 200 AND kind = 'OBJECT')
+SELECT key, name, spdx_id, html_url, description, implementation FROM (
+  SELECT b.key AS key, b.name AS name, b.spdx_id AS spdx_id, b.html_url AS html_url,
+         b.description AS description, b.implementation AS implementation,
+         row_number() OVER (PARTITION BY b.key ORDER BY fetched_at DESC, url DESC) AS rn2
+  FROM a WHERE b.key IS NOT NULL)
+WHERE rn2 = 1
+"""
+
+FAILED_LOOKUPS_SQL = f"""
+WITH p AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(path, '/users/[^/]+') THEN 'user'
+         WHEN regexp_full_match(path, '/licenses/[^/]+') THEN 'license'
+         WHEN regexp_full_match(path, '/repos/[^/]+/[^/]+') THEN 'repo'
+         WHEN regexp_full_match(path, '/repos/[^/]+/[^/]+/languages') THEN 'languages' END AS endpoint
+  FROM ({_PATHS})),
+l AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page DESC) AS rn
+  FROM p WHERE endpoint IS NOT NULL)
+SELECT url, owner_id, repository_id, status, fetched_at FROM l
+WHERE rn = 1 AND NOT (
+  status = 200 AND kind IS NOT DISTINCT FROM 'OBJECT'
+  AND CASE endpoint
+        WHEN 'user' THEN json_extract_string(body, '$.id') IS NOT NULL AND json_extract_string(body, '$.login') IS NOT NULL
+        WHEN 'license' THEN json_extract_string(body, '$.key') IS NOT NULL
+        WHEN 'repo' THEN json_extract_string(body, '$.id') IS NOT NULL
+        ELSE TRUE END)
+"""

@@ -7,7 +7,7 @@ from conftest import data_root
 from oracle import assert_same, duck
 
 from forgelake import commands
-from forgelake.operators import checks, incremental, reports
+from forgelake.operators import checks, extract, incremental, reports
 
 CASES = [
     (commands.daily_activity, reports.DAILY_ACTIVITY_SQL),
@@ -36,10 +36,20 @@ CASES = [
     (commands.repos_without_commits, incremental.REPOS_WITHOUT_COMMITS_SQL),
     (commands.unknown_license_keys, incremental.UNKNOWN_LICENSE_KEYS_SQL),
     (commands.malformed_staged_commits, incremental.MALFORMED_STAGED_COMMITS_SQL),
+    (commands.extract_languages, extract.EXTRACT_LANGUAGES_SQL),
+    (commands.extract_tags, extract.EXTRACT_TAGS_SQL),
+    (commands.extract_contributors, extract.EXTRACT_CONTRIBUTORS_SQL),
+    (commands.extract_members, extract.EXTRACT_MEMBERS_SQL),
+    (commands.extract_license_keys, extract.EXTRACT_LICENSE_KEYS_SQL),
+    (commands.extract_commits, extract.EXTRACT_COMMITS_SQL),
+    (commands.extract_repositories, extract.EXTRACT_REPOSITORIES_SQL),
+    (commands.extract_accounts, extract.EXTRACT_ACCOUNTS_SQL),
+    (commands.extract_licenses, extract.EXTRACT_LICENSES_SQL),
+    (commands.failed_lookups, extract.FAILED_LOOKUPS_SQL),
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, folder, job, sql):
     data_dir = data_root() / folder
