@@ -421,7 +421,8 @@ _PATHS = """
 """
 
 
-def _latest_items_sql(path_pattern: str, item_type: str) -> str:
+def latest_items_sql(path_pattern: str, item_type: str) -> str:
+    """CTEs ``l``, ``ok`` and ``i``: items of the latest successful array fetch of each URL whose path matches."""
     return f"""
   l AS (
     SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page DESC) AS rn
@@ -444,7 +445,7 @@ FROM (SELECT repository_id, unnest(map_entries(json_transform(body, '"MAP(VARCHA
       FROM f WHERE rn = 1 AND status = 200 AND kind = 'OBJECT')
 """
 
-EXTRACT_TAGS_SQL = "WITH " + _latest_items_sql(
+EXTRACT_TAGS_SQL = "WITH " + latest_items_sql(
     "/repos/[^/]+/[^/]+/tags", '[{"name": "VARCHAR", "zipball_url": "VARCHAR", "commit": {"sha": "VARCHAR"}}]'
 ) + """
 SELECT repository_id, commit_sha, name, zipball_url FROM (
@@ -455,7 +456,7 @@ SELECT repository_id, commit_sha, name, zipball_url FROM (
 WHERE rn = 1
 """
 
-EXTRACT_CONTRIBUTORS_SQL = "WITH " + _latest_items_sql(
+EXTRACT_CONTRIBUTORS_SQL = "WITH " + latest_items_sql(
     "/repos/[^/]+/[^/]+/contributors", '[{"id": "BIGINT", "contributions": "BIGINT"}]'
 ) + """
 SELECT repository_id, contributor_id, contributions FROM (
@@ -465,7 +466,7 @@ SELECT repository_id, contributor_id, contributions FROM (
 WHERE rn = 1
 """
 
-EXTRACT_MEMBERS_SQL = "WITH " + _latest_items_sql(
+EXTRACT_MEMBERS_SQL = "WITH " + latest_items_sql(
     "/orgs/[^/]+/members", '[{"id": "BIGINT", "login": "VARCHAR"}]'
 ) + """
 SELECT organization_id, user_id, login FROM (
@@ -485,12 +486,12 @@ FROM (SELECT unnest(json_transform(body, '[{{"key": "VARCHAR"}}]')) AS item
 WHERE item.key IS NOT NULL
 """
 
-_COMMIT_ITEM_TYPE = (
+COMMIT_ITEM_TYPE = (
     '[{"sha": "VARCHAR", "html_url": "VARCHAR", "commit": {"author": {"date": "VARCHAR"}, '
     '"message": "VARCHAR", "comment_count": "INTEGER"}, "author": {"id": "BIGINT", "login": "VARCHAR"}}]'
 )
 
-EXTRACT_COMMITS_SQL = "WITH " + _latest_items_sql("/repos/[^/]+/[^/]+/commits", _COMMIT_ITEM_TYPE) + """
+EXTRACT_COMMITS_SQL = "WITH " + latest_items_sql("/repos/[^/]+/[^/]+/commits", COMMIT_ITEM_TYPE) + """
 SELECT sha, date, message, comment_count, html_url, author_id, repository_id, author_login FROM (
   SELECT item.sha AS sha, try_strptime(item.commit.author.date, '%Y-%m-%dT%H:%M:%SZ') AS date,
          item.commit.message AS message, item.commit.comment_count AS comment_count, item.html_url AS html_url,
@@ -500,14 +501,14 @@ SELECT sha, date, message, comment_count, html_url, author_id, repository_id, au
 WHERE rn = 1
 """
 
-_REPOSITORY_ITEM_TYPE = (
+REPOSITORY_ITEM_TYPE = (
     '[{"id": "BIGINT", "name": "VARCHAR", "full_name": "VARCHAR", "html_url": "VARCHAR", "description": "VARCHAR", '
     '"created_at": "VARCHAR", "updated_at": "VARCHAR", "pushed_at": "VARCHAR", "homepage": "VARCHAR", '
     '"size": "INTEGER", "stargazers_count": "INTEGER", "watchers_count": "INTEGER", "forks_count": "INTEGER", '
     '"open_issues_count": "INTEGER", "license": {"key": "VARCHAR"}}]'
 )
 
-EXTRACT_REPOSITORIES_SQL = "WITH " + _latest_items_sql("/orgs/[^/]+/repos", _REPOSITORY_ITEM_TYPE) + """
+EXTRACT_REPOSITORIES_SQL = "WITH " + latest_items_sql("/orgs/[^/]+/repos", REPOSITORY_ITEM_TYPE) + """
 SELECT id, name, full_name, html_url, description, created_at, updated_at, pushed_at, homepage, size,
        stargazers_count, watchers_count, forks_count, open_issues_count, license_key, organization_id FROM (
   SELECT item.id AS id, item.name AS name, item.full_name AS full_name, item.html_url AS html_url,

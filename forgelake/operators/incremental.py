@@ -383,3 +383,75 @@ SELECT sha, date, message, comment_count, html_url, author_id, repository_id, fi
 FROM t
 WHERE reason IS NOT NULL
 """
+
+
+NEW_COMMITS_SQL = """
+SELECT sha, date, message, comment_count, html_url, author_id, repository_id
+FROM (""" + extract.EXTRACT_COMMITS_SQL + """) e
+WHERE sha IS NOT NULL AND repository_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM commits c WHERE c.repository_id = e.repository_id AND c.sha = e.sha)
+"""
+
+NEW_MEMBERSHIPS_SQL = "WITH " + extract.latest_items_sql(
+    "/orgs/[^/]+/members", '[{"id": "BIGINT", "login": "VARCHAR"}]'
+) + """
+SELECT owner_id AS organization_id, item.id AS user_id FROM i
+WHERE item.id IS NOT NULL AND item.login IS NOT NULL
+EXCEPT ALL
+SELECT organization_id, user_id FROM org_members
+"""
+
+MERGED_REPOSITORIES_SQL = """
+SELECT DISTINCT * FROM repositories
+UNION ALL
+SELECT * FROM (""" + extract.EXTRACT_REPOSITORIES_SQL + """) e
+WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM repositories r WHERE r.id = e.id)
+"""
+
+_LOOKUPS_SQL = """
+  lk AS (
+    SELECT lower(regexp_extract(path, '^/users/([^/]+)$', 1)) AS login_key, status, kind, body,
+           row_number() OVER (PARTITION BY lower(regexp_extract(path, '^/users/([^/]+)$', 1))
+                              ORDER BY fetched_at DESC, page DESC) AS rn
+    FROM (SELECT *, regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path,
+                 CASE WHEN json_valid(body) THEN json_type(body) END AS kind FROM api_responses)
+    WHERE regexp_full_match(path, '/users/[^/]+')),
+  found AS (
+    SELECT login_key FROM lk
+    WHERE rn = 1 AND status = 200 AND kind = 'OBJECT'
+      AND json_extract_string(body, '$.id') IS NOT NULL AND json_extract_string(body, '$.login') IS NOT NULL)
+"""
+
+UNKNOWN_AUTHORS_SQL = "WITH " + extract.latest_items_sql(
+    "/repos/[^/]+/[^/]+/commits", extract.COMMIT_ITEM_TYPE
+) + "," + _LOOKUPS_SQL + """,
+  authors AS (
+    SELECT author_id, login FROM (
+      SELECT item.author.id AS author_id, item.author.login AS login,
+             row_number() OVER (PARTITION BY item.author.id ORDER BY fetched_at DESC, page DESC, pos DESC) AS rn
+      FROM i WHERE item.author.id IS NOT NULL) WHERE rn = 1)
+SELECT author_id, login, coalesce(lower(login) IN (SELECT login_key FROM found), FALSE) AS found
+FROM authors a
+WHERE NOT EXISTS (SELECT 1 FROM accounts s WHERE s.id = a.author_id)
+"""
+
+UNRESOLVED_COMMITS_SQL = "WITH " + _LOOKUPS_SQL + """
+SELECT * FROM (""" + extract.EXTRACT_COMMITS_SQL + """) e
+WHERE NOT EXISTS (SELECT 1 FROM accounts s WHERE s.id = e.author_id)
+  AND NOT coalesce(lower(author_login) IN (SELECT login_key FROM found), FALSE)
+"""
+
+CONTRIBUTOR_RECONCILIATION_SQL = """
+WITH reported AS (""" + extract.EXTRACT_CONTRIBUTORS_SQL + """),
+stored AS (
+  SELECT repository_id, author_id AS contributor_id, count(*) AS n FROM commits
+  WHERE repository_id IS NOT NULL AND author_id IS NOT NULL
+    AND repository_id IN (SELECT repository_id FROM reported WHERE repository_id IS NOT NULL)
+  GROUP BY 1, 2)
+SELECT coalesce(r.repository_id, s.repository_id) AS repository_id,
+       coalesce(r.contributor_id, s.contributor_id) AS contributor_id,
+       r.contributions AS reported, coalesce(s.n, 0) AS stored
+FROM reported r FULL OUTER JOIN stored s
+  ON r.repository_id = s.repository_id AND r.contributor_id = s.contributor_id
+WHERE r.contributions IS DISTINCT FROM coalesce(s.n, 0)
+"""

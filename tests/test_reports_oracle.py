@@ -46,6 +46,12 @@ CASES = [
     (commands.extract_accounts, extract.EXTRACT_ACCOUNTS_SQL),
     (commands.extract_licenses, extract.EXTRACT_LICENSES_SQL),
     (commands.failed_lookups, extract.FAILED_LOOKUPS_SQL),
+    (commands.new_commits, incremental.NEW_COMMITS_SQL),
+    (commands.new_memberships, incremental.NEW_MEMBERSHIPS_SQL),
+    (commands.merged_repositories, incremental.MERGED_REPOSITORIES_SQL),
+    (commands.unknown_authors, incremental.UNKNOWN_AUTHORS_SQL),
+    (commands.unresolved_commits, incremental.UNRESOLVED_COMMITS_SQL),
+    (commands.contributor_reconciliation, incremental.CONTRIBUTOR_RECONCILIATION_SQL),
 ]
 
 
