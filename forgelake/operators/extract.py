@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.columns import (
     PAGE_SIZE,
-    is_json_array,
     is_json_object,
     license_key_of,
     parse_api_instant,
@@ -408,7 +407,7 @@ __all__ = [
     "language_entries", "languages_of", "extract_languages", "member_items", "member_rows", "extract_members",
     "repository_row", "repository_rows", "extract_repositories", "commit_rows", "commit_items",
     "extract_commits", "tag_rows", "extract_tags", "extract_contributors", "failed_lookups", "latest_pages",
-    "page_set_status", "page_sets", "complete_page_items", "extract_listing", "is_json_array", "is_json_object",
+    "page_set_status", "page_sets", "complete_page_items", "extract_listing", "is_json_object",
 ]
 
 

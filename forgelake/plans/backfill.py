@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import extract, incremental, reports
-from ..operators.rows import first_per_key, latest_per_key, new_rows, newest_row_per_id
+from ..operators.rows import first_per_key, latest_per_key, new_rows
 from ..session import materialize
 from ..sources.tables import TableStore
 
@@ -297,5 +297,5 @@ __all__ = [
     "LoadResult", "plan_organizations", "plan_licenses", "plan_members", "plan_repositories",
     "plan_languages", "plan_commits", "plan_tags", "run_organizations", "run_licenses",
     "run_members", "run_repositories", "run_languages", "run_commits", "run_tags",
-    "run_rebuild_contributors", "run_historical_load", "newest_row_per_id",
+    "run_rebuild_contributors", "run_historical_load",
 ]
