@@ -209,3 +209,40 @@ SELECT 'repo_activity', 'repository_id,datetime_updated',
 FROM repo_activity WHERE repository_id IS NOT NULL AND datetime_updated IS NOT NULL
 GROUP BY repository_id, datetime_updated HAVING count(*) > 1
 """
+
+# Column rules stated as plain data for the reference SQL below:
+# (table, column, rule, limit); limit is the width for too_long rules.
+_RULES_FOR_SQL = [
+    ("accounts", "id", "null", None), ("licenses", "key", "null", None), ("repositories", "id", "null", None),
+    ("repositories", "organization_id", "null", None), ("commits", "sha", "null", None),
+    ("commits", "author_id", "null", None), ("commits", "repository_id", "null", None),
+    ("repo_tags", "commit_sha", "null", None), ("repo_tags", "name", "null", None),
+    ("repo_languages", "repository_id", "null", None), ("repo_languages", "language", "null", None),
+    ("accounts", "login", "too_long", 200), ("accounts", "html_url", "too_long", 200),
+    ("accounts", "type", "too_long", 200), ("accounts", "name", "too_long", 400),
+    ("accounts", "blog", "too_long", 400), ("accounts", "location", "too_long", 400),
+    ("accounts", "email", "too_long", 200), ("licenses", "key", "too_long", 200),
+    ("licenses", "name", "too_long", 200), ("licenses", "spdx_id", "too_long", 200),
+    ("licenses", "html_url", "too_long", 200), ("repositories", "name", "too_long", 200),
+    ("repositories", "full_name", "too_long", 200), ("repositories", "html_url", "too_long", 200),
+    ("repositories", "homepage", "too_long", 200), ("repositories", "license_key", "too_long", 200),
+    ("commits", "sha", "too_long", 200), ("commits", "html_url", "too_long", 200),
+    ("repo_tags", "commit_sha", "too_long", 200), ("repo_tags", "name", "too_long", 200),
+    ("repo_tags", "zipball_url", "too_long", 200), ("repo_languages", "language", "too_long", 200),
+]
+
+INVALID_VALUES_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{r}' AS rule, "
+    + (f"count(*) FILTER (WHERE {c} IS NULL)" if r == "null" else f"count(*) FILTER (WHERE length({c}) > {w})")
+    + f" AS violations FROM {t}"
+    for t, c, r, w in _RULES_FOR_SQL
+) + "\n) WHERE violations > 0"
+
+DATA_QUALITY_SUMMARY_SQL = f"""
+SELECT 'duplicate_keys' AS check_name, table_name, count(*) AS findings, sum(occurrences)::BIGINT AS affected_rows
+FROM ({DUPLICATE_KEYS_SQL}) GROUP BY 2
+UNION ALL
+SELECT 'orphan_references', child_table, count(*), sum(occurrences)::BIGINT FROM ({ORPHAN_REFERENCES_SQL}) GROUP BY 2
+UNION ALL
+SELECT 'invalid_values', table_name, count(*), sum(violations)::BIGINT FROM ({INVALID_VALUES_SQL}) GROUP BY 2
+"""

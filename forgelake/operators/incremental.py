@@ -455,3 +455,30 @@ FROM reported r FULL OUTER JOIN stored s
   ON r.repository_id = s.repository_id AND r.contributor_id = s.contributor_id
 WHERE r.contributions IS DISTINCT FROM coalesce(s.n, 0)
 """
+
+# Valid staged commits not stored yet.  Copies of a key staged at the same
+# instant may differ and either may be kept, so only its keys are exact.
+DRAIN_STAGED_COMMITS_SQL = """
+WITH s AS (
+  SELECT *,
+    regexp_replace(nullif(date, '\\N'), '^\\s+|\\s+$', '', 'g') AS dt,
+    nullif(sha, '\\N') AS h,
+    regexp_replace(nullif(author_id, '\\N'), '^\\s+|\\s+$', '', 'g') AS a,
+    regexp_replace(nullif(repository_id, '\\N'), '^\\s+|\\s+$', '', 'g') AS r,
+    regexp_replace(nullif(comment_count, '\\N'), '^\\s+|\\s+$', '', 'g') AS cc
+  FROM staged_commits),
+v AS (
+  SELECT h AS sha, try_strptime(dt, '%Y-%m-%d %H:%M:%S') AS date, nullif(message, '\\N') AS message,
+         try_cast(cc AS INTEGER) AS comment_count, nullif(html_url, '\\N') AS html_url,
+         CAST(a AS BIGINT) AS author_id, CAST(r AS BIGINT) AS repository_id, staged_at
+  FROM s
+  WHERE dt IS NOT NULL AND regexp_full_match(dt, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+    AND try_strptime(dt, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+    AND h IS NOT NULL AND regexp_full_match(h, '[0-9a-fA-F]{40}')
+    AND a IS NOT NULL AND regexp_full_match(a, '[+-]?\\d+') AND try_cast(a AS BIGINT) IS NOT NULL
+    AND r IS NOT NULL AND regexp_full_match(r, '[+-]?\\d+') AND try_cast(r AS BIGINT) IS NOT NULL),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY repository_id, sha ORDER BY staged_at DESC) AS rn FROM v)
+SELECT sha, date, message, comment_count, html_url, author_id, repository_id FROM latest
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM commits c WHERE c.repository_id = latest.repository_id AND c.sha = latest.sha)
+"""

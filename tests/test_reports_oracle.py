@@ -23,6 +23,8 @@ CASES = [
     (commands.duplicate_keys, checks.DUPLICATE_KEYS_SQL),
     (commands.orphan_references, checks.ORPHAN_REFERENCES_SQL),
     (commands.shared_commit_shas, checks.SHARED_COMMIT_SHAS_SQL),
+    (commands.invalid_values, checks.INVALID_VALUES_SQL),
+    (commands.data_quality_summary, checks.DATA_QUALITY_SUMMARY_SQL),
     (commands.rebuild_contributors, reports.CONTRIBUTIONS_SQL),
     (commands.monthly_commits, reports.MONTHLY_COMMITS_SQL),
     (commands.organization_languages, reports.ORGANIZATION_LANGUAGES_SQL),
@@ -60,3 +62,13 @@ CASES = [
 def test_matches_reference_sql(spark, folder, job, sql):
     data_dir = data_root() / folder
     assert_same(job(spark, str(data_dir)), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_drain_keys_match_reference_sql(spark, folder):
+    # Copies of one key staged at the same instant may differ, and either
+    # may be kept, so only the loaded keys are compared.
+    data_dir = data_root() / folder
+    df = commands.drain_staged_commits(spark, str(data_dir)).select("repository_id", "sha")
+    keys = f"SELECT repository_id, sha FROM ({incremental.DRAIN_STAGED_COMMITS_SQL})"
+    assert_same(df, duck(data_dir), keys)
