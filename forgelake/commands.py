@@ -10,6 +10,7 @@ dry runs against a ``FrameStore``: they return what they would append.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import checks, extract, incremental, reports
 from .plans import backfill, daily, refresh
@@ -242,6 +243,16 @@ def repos_without_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.repos_without_commits(t.repositories, t.commits, t.accounts)
 
 
+STALE_AFTER_DAYS = 7
+
+
+def stale_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owned repositories without an observed update in the 7 days before the latest observation."""
+    t = _tables(spark, data_dir)
+    latest = t.repo_activity.agg(F.max("datetime_updated")).first()[0]
+    return incremental.stale_repositories(t.repositories, t.accounts, t.repo_activity, latest, STALE_AFTER_DAYS)
+
+
 def unknown_license_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """License keys used by repositories but missing from the license table."""
     t = _tables(spark, data_dir)

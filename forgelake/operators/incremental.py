@@ -206,6 +206,27 @@ def unresolved_commits(responses: DataFrame, accounts: DataFrame) -> DataFrame:
     return unresolved.select(*commits.columns)
 
 
+def stale_repositories(repositories: DataFrame, accounts: DataFrame, activity: DataFrame, as_of, days: int) -> DataFrame:
+    """Owned repositories not observed as updated within ``days`` days before ``as_of``.
+
+    One row per owned repository id (name of its newest row, owner login)
+    with ``last_activity``, its latest observation (NULL if never observed).
+    ``as_of`` is an instant given by the caller, so the cut-off is a literal
+    and no single-row table is joined to every repository.
+    """
+    cutoff = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")
+    last = (
+        activity.filter(F.col("repository_id").isNotNull())
+        .groupBy(F.col("repository_id").alias("id"))
+        .agg(F.max("datetime_updated").alias("last_activity"))
+    )
+    owned = repos_with_owner(repositories, accounts)
+    joined = owned.join(last, "id", "left")
+    return joined.filter(F.col("last_activity").isNull() | (F.col("last_activity") < cutoff)).select(
+        "id", "name", "login", "last_activity"
+    )
+
+
 # Staged CSV commit rows.
 
 def staged_reason() -> Column:
@@ -482,3 +503,13 @@ latest AS (
 SELECT sha, date, message, comment_count, html_url, author_id, repository_id FROM latest
 WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM commits c WHERE c.repository_id = latest.repository_id AND c.sha = latest.sha)
 """
+
+STALE_REPOSITORIES_SQL = """
+WITH w AS (""" + REPOS_WITH_OWNER_SQL + """),
+last AS (SELECT repository_id AS id, max(datetime_updated) AS last_activity FROM repo_activity
+         WHERE repository_id IS NOT NULL GROUP BY 1),
+as_of AS (SELECT max(datetime_updated) AS t FROM repo_activity)
+SELECT w.id, w.name, w.login, last.last_activity
+FROM w LEFT JOIN last ON last.id = w.id
+WHERE last.last_activity IS NULL OR last.last_activity < (SELECT t FROM as_of) - INTERVAL 7 DAY
+"""

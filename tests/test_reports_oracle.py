@@ -37,6 +37,7 @@ CASES = [
     (commands.repositories_without_languages, incremental.REPOSITORIES_WITHOUT_LANGUAGES_SQL),
     (commands.repos_without_commits, incremental.REPOS_WITHOUT_COMMITS_SQL),
     (commands.unknown_license_keys, incremental.UNKNOWN_LICENSE_KEYS_SQL),
+    (commands.stale_repositories, incremental.STALE_REPOSITORIES_SQL),
     (commands.malformed_staged_commits, incremental.MALFORMED_STAGED_COMMITS_SQL),
     (commands.extract_languages, extract.EXTRACT_LANGUAGES_SQL),
     (commands.extract_tags, extract.EXTRACT_TAGS_SQL),
