@@ -582,3 +582,36 @@ WHERE rn = 1 AND NOT (
         WHEN 'repo' THEN json_extract_string(body, '$.id') IS NOT NULL
         ELSE TRUE END)
 """
+
+COMPLETE_PAGE_SETS_SQL = f"""
+WITH q AS (
+  SELECT *, regexp_extract(url, '^([^?#]*)', 1) AS base_url,
+    CASE WHEN regexp_full_match(path, '/orgs/[^/]+/members') THEN 'members'
+         WHEN regexp_full_match(path, '/orgs/[^/]+/repos') THEN 'repos'
+         WHEN regexp_full_match(path, '/repos/[^/]+/[^/]+/commits') THEN 'commits'
+         WHEN regexp_full_match(path, '/repos/[^/]+/[^/]+/tags') THEN 'tags'
+         WHEN regexp_full_match(path, '/repos/[^/]+/[^/]+/contributors') THEN 'contributors' END AS endpoint
+  FROM ({_PATHS})),
+l AS (
+  SELECT *, row_number() OVER (PARTITION BY base_url, page ORDER BY fetched_at DESC) AS rn
+  FROM q WHERE endpoint IS NOT NULL),
+pages AS (
+  SELECT base_url, page, endpoint, owner_id, repository_id, status, fetched_at,
+         CASE WHEN kind = 'ARRAY' THEN json_array_length(body) END AS items
+  FROM l WHERE rn = 1),
+last AS (
+  SELECT base_url, endpoint, owner_id, repository_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY base_url ORDER BY fetched_at DESC, page DESC) AS rn FROM pages)
+  WHERE rn = 1),
+ends AS (
+  SELECT base_url, count(DISTINCT page) AS pages, min(page) FILTER (WHERE items < 100) AS k FROM pages GROUP BY 1),
+good AS (
+  SELECT e.base_url, count(DISTINCT p.page) AS good_pages, sum(p.items) AS good_items
+  FROM ends e JOIN pages p ON p.base_url = e.base_url
+  WHERE p.page BETWEEN 1 AND e.k AND p.status = 200 AND p.items IS NOT NULL AND (p.page = e.k OR p.items = 100)
+  GROUP BY 1)
+SELECT e.base_url, last.endpoint, last.owner_id, last.repository_id, CAST(e.pages AS INTEGER) AS pages,
+       CASE WHEN e.k IS NOT NULL AND coalesce(g.good_pages, 0) = e.k THEN CAST(g.good_items AS BIGINT) END AS items,
+       coalesce(e.k IS NOT NULL AND coalesce(g.good_pages, 0) = e.k, FALSE) AS complete
+FROM ends e JOIN last ON last.base_url = e.base_url LEFT JOIN good g ON g.base_url = e.base_url
+"""

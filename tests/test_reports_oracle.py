@@ -49,6 +49,7 @@ CASES = [
     (commands.extract_accounts, extract.EXTRACT_ACCOUNTS_SQL),
     (commands.extract_licenses, extract.EXTRACT_LICENSES_SQL),
     (commands.failed_lookups, extract.FAILED_LOOKUPS_SQL),
+    (commands.complete_page_sets, extract.COMPLETE_PAGE_SETS_SQL),
     (commands.new_commits, incremental.NEW_COMMITS_SQL),
     (commands.new_memberships, incremental.NEW_MEMBERSHIPS_SQL),
     (commands.merged_repositories, incremental.MERGED_REPOSITORIES_SQL),
