@@ -299,3 +299,85 @@ __all__ = [
     "run_members", "run_repositories", "run_languages", "run_commits", "run_tags",
     "run_rebuild_contributors", "run_historical_load",
 ]
+
+
+# Reference SQL for DuckDB over views named after the tables, written from
+# the load rules with window functions and DuckDB's JSON functions.
+_PATHS_SQL = """
+  SELECT *, regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path,
+         CASE WHEN json_valid(body) THEN json_type(body) END AS kind
+  FROM api_responses
+"""
+
+_ACCOUNT_TYPE = (
+    '{"id": "BIGINT", "login": "VARCHAR", "html_url": "VARCHAR", "type": "VARCHAR", "name": "VARCHAR", '
+    '"blog": "VARCHAR", "location": "VARCHAR", "email": "VARCHAR", "public_repos": "INTEGER", '
+    '"followers": "INTEGER", "following": "INTEGER", "created_at": "VARCHAR", "updated_at": "VARCHAR"}'
+)
+
+INGEST_ORGANIZATIONS_SQL = f"""
+WITH seeds AS (
+  SELECT DISTINCT lower(regexp_replace(login, '^\\s+|\\s+$', '', 'g')) AS k FROM seed_orgs),
+pending AS (
+  SELECT k FROM seeds
+  WHERE k <> '' AND k NOT IN (SELECT lower(login) FROM accounts WHERE type = 'Organization' AND login IS NOT NULL)),
+lk AS (
+  SELECT *, lower(regexp_extract(path, '^/users/([^/]+)$', 1)) AS login_key,
+         row_number() OVER (PARTITION BY lower(regexp_extract(path, '^/users/([^/]+)$', 1))
+                            ORDER BY fetched_at DESC, page DESC) AS rn
+  FROM ({_PATHS_SQL}) WHERE regexp_full_match(path, '/users/[^/]+')),
+found AS (
+  SELECT fetched_at, json_transform(body, '{_ACCOUNT_TYPE}') AS b
+  FROM lk JOIN pending ON pending.k = lk.login_key
+  WHERE rn = 1 AND status = 200 AND kind = 'OBJECT'),
+rows AS (
+  SELECT b.id AS id, b.login AS login, b.html_url AS html_url, b.type AS type, b.name AS name, b.blog AS blog,
+         b.location AS location, b.email AS email, b.public_repos AS public_repos, b.followers AS followers,
+         b.following AS following, try_strptime(b.created_at, '%Y-%m-%dT%H:%M:%SZ') AS created_at,
+         try_strptime(b.updated_at, '%Y-%m-%dT%H:%M:%SZ') AS updated_at,
+         row_number() OVER (PARTITION BY b.id ORDER BY fetched_at DESC) AS rn
+  FROM found WHERE b.id IS NOT NULL AND b.login IS NOT NULL)
+SELECT * EXCLUDE (rn) FROM rows
+WHERE rn = 1 AND id NOT IN (SELECT id FROM accounts WHERE id IS NOT NULL)
+"""
+
+INGEST_LICENSES_SQL = f"""
+WITH idx AS (
+  SELECT *, row_number() OVER (ORDER BY fetched_at DESC, page DESC) AS rn
+  FROM ({_PATHS_SQL}) WHERE path = '/licenses'),
+wanted AS (
+  SELECT DISTINCT item.key AS key
+  FROM (SELECT unnest(json_transform(body, '[{{"key": "VARCHAR"}}]')) AS item
+        FROM idx WHERE rn = 1 AND status = 200 AND kind = 'ARRAY')
+  WHERE item.key IS NOT NULL),
+missing AS (SELECT key FROM wanted WHERE key NOT IN (SELECT key FROM licenses WHERE key IS NOT NULL)),
+lk AS (
+  SELECT *, regexp_extract(path, '^/licenses/([^/]+)$', 1) AS path_key,
+         row_number() OVER (PARTITION BY regexp_extract(path, '^/licenses/([^/]+)$', 1)
+                            ORDER BY fetched_at DESC, page DESC) AS rn
+  FROM ({_PATHS_SQL}) WHERE regexp_full_match(path, '/licenses/[^/]+')),
+got AS (
+  SELECT json_transform(body, '{{"key": "VARCHAR", "name": "VARCHAR", "spdx_id": "VARCHAR",
+    "html_url": "VARCHAR", "description": "VARCHAR", "implementation": "VARCHAR"}}') AS b
+  FROM lk JOIN missing ON missing.key = lk.path_key
+  WHERE rn = 1 AND status = 200 AND kind = 'OBJECT')
+SELECT DISTINCT b.key AS key, b.name AS name, b.spdx_id AS spdx_id, b.html_url AS html_url,
+       b.description AS description, b.implementation AS implementation
+FROM got
+WHERE b.key IS NOT NULL AND b.key NOT IN (SELECT key FROM licenses WHERE key IS NOT NULL)
+"""
+
+INGEST_LANGUAGES_SQL = f"""
+WITH targets AS (
+  SELECT DISTINCT id FROM repositories
+  WHERE id IS NOT NULL
+    AND organization_id IN (SELECT id FROM accounts WHERE type = 'Organization' AND id IS NOT NULL)
+    AND id NOT IN (SELECT repository_id FROM repo_languages WHERE repository_id IS NOT NULL)),
+f AS (
+  SELECT *, row_number() OVER (PARTITION BY repository_id ORDER BY fetched_at DESC, page DESC) AS rn
+  FROM ({_PATHS_SQL})
+  WHERE regexp_matches(path, '/repos/[^/]+/[^/]+/languages$') AND repository_id IN (SELECT id FROM targets))
+SELECT repository_id, e.key AS language, CAST(e.value AS BIGINT) AS used_count
+FROM (SELECT repository_id, unnest(map_entries(json_transform(body, '"MAP(VARCHAR, BIGINT)"'))) AS e
+      FROM f WHERE rn = 1 AND status = 200 AND kind = 'OBJECT')
+"""

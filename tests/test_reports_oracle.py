@@ -8,6 +8,7 @@ from oracle import assert_same, duck
 
 from forgelake import commands
 from forgelake.operators import checks, extract, incremental, reports
+from forgelake.plans import backfill
 
 CASES = [
     (commands.daily_activity, reports.DAILY_ACTIVITY_SQL),
@@ -50,6 +51,9 @@ CASES = [
     (commands.extract_licenses, extract.EXTRACT_LICENSES_SQL),
     (commands.failed_lookups, extract.FAILED_LOOKUPS_SQL),
     (commands.complete_page_sets, extract.COMPLETE_PAGE_SETS_SQL),
+    (commands.ingest_organizations, backfill.INGEST_ORGANIZATIONS_SQL),
+    (commands.ingest_licenses, backfill.INGEST_LICENSES_SQL),
+    (commands.ingest_languages, backfill.INGEST_LANGUAGES_SQL),
     (commands.new_commits, incremental.NEW_COMMITS_SQL),
     (commands.new_memberships, incremental.NEW_MEMBERSHIPS_SQL),
     (commands.merged_repositories, incremental.MERGED_REPOSITORIES_SQL),
