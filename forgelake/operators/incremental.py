@@ -429,7 +429,7 @@ SELECT * FROM (""" + extract.EXTRACT_REPOSITORIES_SQL + """) e
 WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM repositories r WHERE r.id = e.id)
 """
 
-_LOOKUPS_SQL = """
+LOOKUPS_SQL = """
   lk AS (
     SELECT lower(regexp_extract(path, '^/users/([^/]+)$', 1)) AS login_key, status, kind, body,
            row_number() OVER (PARTITION BY lower(regexp_extract(path, '^/users/([^/]+)$', 1))
@@ -445,7 +445,7 @@ _LOOKUPS_SQL = """
 
 UNKNOWN_AUTHORS_SQL = "WITH " + extract.latest_items_sql(
     "/repos/[^/]+/[^/]+/commits", extract.COMMIT_ITEM_TYPE
-) + "," + _LOOKUPS_SQL + """,
+) + "," + LOOKUPS_SQL + """,
   authors AS (
     SELECT author_id, login FROM (
       SELECT item.author.id AS author_id, item.author.login AS login,
@@ -456,7 +456,7 @@ FROM authors a
 WHERE NOT EXISTS (SELECT 1 FROM accounts s WHERE s.id = a.author_id)
 """
 
-UNRESOLVED_COMMITS_SQL = "WITH " + _LOOKUPS_SQL + """
+UNRESOLVED_COMMITS_SQL = "WITH " + LOOKUPS_SQL + """
 SELECT * FROM (""" + extract.EXTRACT_COMMITS_SQL + """) e
 WHERE NOT EXISTS (SELECT 1 FROM accounts s WHERE s.id = e.author_id)
   AND NOT coalesce(lower(author_login) IN (SELECT login_key FROM found), FALSE)

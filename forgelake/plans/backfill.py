@@ -381,3 +381,70 @@ SELECT repository_id, e.key AS language, CAST(e.value AS BIGINT) AS used_count
 FROM (SELECT repository_id, unnest(map_entries(json_transform(body, '"MAP(VARCHAR, BIGINT)"'))) AS e
       FROM f WHERE rn = 1 AND status = 200 AND kind = 'OBJECT')
 """
+
+
+def _complete_pages_sql(path_pattern: str) -> str:
+    """CTEs ``l`` (latest fetch of each (parent, page)) and ``done`` (complete
+    parents with their last page ``k``) for paged paths matching the pattern."""
+    return f"""
+  q AS (
+    SELECT *, regexp_extract(url, '^([^?#]*)', 1) AS base_url FROM ({_PATHS_SQL})
+    WHERE regexp_full_match(path, '{path_pattern}')),
+  l AS (
+    SELECT * FROM (
+      SELECT *, row_number() OVER (PARTITION BY base_url, page ORDER BY fetched_at DESC) AS rn FROM q)
+    WHERE rn = 1),
+  pg AS (SELECT *, CASE WHEN kind = 'ARRAY' THEN json_array_length(body) END AS items FROM l),
+  ends AS (SELECT base_url, min(page) FILTER (WHERE items < 100) AS k FROM pg GROUP BY 1),
+  done AS (
+    SELECT e.base_url, e.k FROM ends e
+    WHERE e.k IS NOT NULL AND e.k = (
+      SELECT count(DISTINCT p.page) FROM pg p
+      WHERE p.base_url = e.base_url AND p.page BETWEEN 1 AND e.k AND p.status = 200 AND p.items IS NOT NULL
+        AND (p.page = e.k OR p.items = 100)))
+"""
+
+
+INGEST_TAGS_SQL = "WITH " + _complete_pages_sql("/repos/[^/]+/[^/]+/tags") + """,
+  owned AS (
+    SELECT DISTINCT id FROM repositories
+    WHERE id IS NOT NULL
+      AND organization_id IN (SELECT id FROM accounts WHERE type = 'Organization' AND id IS NOT NULL)),
+  ok AS (
+    SELECT l.repository_id, l.fetched_at, l.page,
+           json_transform(l.body, '[{"name": "VARCHAR", "zipball_url": "VARCHAR", "commit": {"sha": "VARCHAR"}}]') AS it
+    FROM l JOIN done ON done.base_url = l.base_url
+    WHERE l.page BETWEEN 1 AND done.k AND l.repository_id IN (SELECT id FROM owned)),
+  i AS (SELECT repository_id, fetched_at, page, pos, it[pos] AS item FROM ok, generate_series(1, len(it)) AS g(pos)),
+  pairs AS (
+    SELECT item.commit.sha AS commit_sha, item.name AS name, item.zipball_url AS zipball_url,
+           row_number() OVER (PARTITION BY item.commit.sha, item.name
+                              ORDER BY repository_id ASC, fetched_at DESC, page DESC, pos DESC) AS rn
+    FROM i WHERE item.name IS NOT NULL AND item.commit.sha IS NOT NULL)
+SELECT commit_sha, name, zipball_url FROM pairs p
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM repo_tags t WHERE t.commit_sha = p.commit_sha AND t.name = p.name)
+"""
+
+INGEST_COMMITS_SQL = "WITH " + _complete_pages_sql("/repos/[^/]+/[^/]+/commits") + "," + incremental.LOOKUPS_SQL + """,
+  targets AS (
+    SELECT DISTINCT id FROM repositories
+    WHERE id IS NOT NULL
+      AND organization_id IN (SELECT id FROM accounts WHERE type = 'Organization' AND id IS NOT NULL)
+      AND id NOT IN (SELECT repository_id FROM commits WHERE repository_id IS NOT NULL)),
+  ok AS (
+    SELECT l.repository_id, l.fetched_at, l.page, json_transform(l.body, '""" + extract.COMMIT_ITEM_TYPE + """') AS it
+    FROM l JOIN done ON done.base_url = l.base_url
+    WHERE l.page BETWEEN 1 AND done.k AND l.repository_id IN (SELECT id FROM targets)),
+  i AS (SELECT repository_id, fetched_at, page, pos, it[pos] AS item FROM ok, generate_series(1, len(it)) AS g(pos)),
+  resolved AS (
+    SELECT item.sha AS sha, try_strptime(item.commit.author.date, '%Y-%m-%dT%H:%M:%SZ') AS date,
+           item.commit.message AS message, item.commit.comment_count AS comment_count, item.html_url AS html_url,
+           item.author.id AS author_id, repository_id,
+           row_number() OVER (PARTITION BY repository_id, item.sha ORDER BY fetched_at DESC, page DESC, pos DESC) AS rn
+    FROM i
+    WHERE item.author.id IS NOT NULL
+      AND (item.author.id IN (SELECT id FROM accounts WHERE id IS NOT NULL)
+           OR coalesce(lower(item.author.login) IN (SELECT login_key FROM found), FALSE)))
+SELECT sha, date, message, comment_count, html_url, author_id, repository_id FROM resolved
+WHERE rn = 1 AND sha IS NOT NULL
+"""

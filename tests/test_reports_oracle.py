@@ -54,6 +54,8 @@ CASES = [
     (commands.ingest_organizations, backfill.INGEST_ORGANIZATIONS_SQL),
     (commands.ingest_licenses, backfill.INGEST_LICENSES_SQL),
     (commands.ingest_languages, backfill.INGEST_LANGUAGES_SQL),
+    (commands.ingest_tags, backfill.INGEST_TAGS_SQL),
+    (commands.ingest_commits, backfill.INGEST_COMMITS_SQL),
     (commands.new_commits, incremental.NEW_COMMITS_SQL),
     (commands.new_memberships, incremental.NEW_MEMBERSHIPS_SQL),
     (commands.merged_repositories, incremental.MERGED_REPOSITORIES_SQL),
