@@ -448,3 +448,53 @@ INGEST_COMMITS_SQL = "WITH " + _complete_pages_sql("/repos/[^/]+/[^/]+/commits")
 SELECT sha, date, message, comment_count, html_url, author_id, repository_id FROM resolved
 WHERE rn = 1 AND sha IS NOT NULL
 """
+
+_ORG_TARGETS_SQL = """
+    SELECT DISTINCT id, lower(login) AS login FROM accounts
+    WHERE type = 'Organization' AND id IS NOT NULL AND login IS NOT NULL
+"""
+
+INGEST_REPOSITORIES_SQL = "WITH " + _complete_pages_sql("/orgs/[^/]+/repos") + f""",
+  targets AS (
+    SELECT * FROM ({_ORG_TARGETS_SQL})
+    WHERE id NOT IN (SELECT organization_id FROM repositories WHERE organization_id IS NOT NULL)),
+  ok AS (
+    SELECT l.owner_id, l.page, json_transform(l.body, '""" + extract.REPOSITORY_ITEM_TYPE + """') AS it
+    FROM l JOIN done ON done.base_url = l.base_url
+    JOIN targets t ON t.id = l.owner_id AND t.login = lower(regexp_extract(l.path, '^/orgs/([^/]+)/repos$', 1))
+    WHERE l.page BETWEEN 1 AND done.k),
+  i AS (SELECT owner_id, page, pos, it[pos] AS item FROM ok, generate_series(1, len(it)) AS g(pos)),
+  rows AS (
+    SELECT item.id AS id, item.name AS name, item.full_name AS full_name, item.html_url AS html_url,
+           item.description AS description,
+           try_strptime(item.created_at, '%Y-%m-%dT%H:%M:%SZ') AS created_at,
+           try_strptime(item.updated_at, '%Y-%m-%dT%H:%M:%SZ') AS updated_at,
+           try_strptime(item.pushed_at, '%Y-%m-%dT%H:%M:%SZ') AS pushed_at,
+           item.homepage AS homepage, item.size AS size, item.stargazers_count AS stargazers_count,
+           item.watchers_count AS watchers_count, item.forks_count AS forks_count,
+           item.open_issues_count AS open_issues_count,
+           CASE WHEN item.license.key = 'other' THEN NULL ELSE item.license.key END AS license_key,
+           owner_id AS organization_id,
+           row_number() OVER (PARTITION BY item.id ORDER BY page ASC, pos ASC) AS rn
+    FROM i WHERE item.id IS NOT NULL)
+SELECT * EXCLUDE (rn) FROM rows
+WHERE rn = 1 AND id NOT IN (SELECT id FROM repositories WHERE id IS NOT NULL)
+"""
+
+INGEST_MEMBERS_SQL = "WITH " + _complete_pages_sql("/orgs/[^/]+/members") + "," + incremental.LOOKUPS_SQL + f""",
+  seeds AS (SELECT DISTINCT lower(regexp_replace(login, '^\\s+|\\s+$', '', 'g')) AS k FROM seed_orgs),
+  targets AS (
+    SELECT * FROM ({_ORG_TARGETS_SQL})
+    WHERE login IN (SELECT k FROM seeds WHERE k <> '')
+      AND id NOT IN (SELECT organization_id FROM org_members WHERE organization_id IS NOT NULL)),
+  ok AS (
+    SELECT l.owner_id, json_transform(l.body, '[{{"id": "BIGINT", "login": "VARCHAR"}}]') AS it
+    FROM l JOIN done ON done.base_url = l.base_url
+    JOIN targets t ON t.id = l.owner_id AND t.login = lower(regexp_extract(l.path, '^/orgs/([^/]+)/members$', 1))
+    WHERE l.page BETWEEN 1 AND done.k),
+  i AS (SELECT owner_id, it[pos] AS item FROM ok, generate_series(1, len(it)) AS g(pos))
+SELECT DISTINCT owner_id AS organization_id, item.id AS user_id FROM i
+WHERE item.id IS NOT NULL AND item.login IS NOT NULL
+  AND (item.id IN (SELECT id FROM accounts WHERE id IS NOT NULL)
+       OR coalesce(lower(item.login) IN (SELECT login_key FROM found), FALSE))
+"""

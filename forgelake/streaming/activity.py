@@ -112,3 +112,16 @@ def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
         F.max_by("number_of_activities", "batch_id").alias("number_of_activities")
     )
     return latest.select("repository_id", "date", F.col("number_of_activities").cast("bigint"))
+
+
+# Reference SQL: the final results of both streams, stated over the table.
+DISTINCT_OBSERVATIONS_SQL = """
+SELECT DISTINCT repository_id, datetime_updated FROM repo_activity
+WHERE repository_id IS NOT NULL AND datetime_updated IS NOT NULL
+"""
+
+DAILY_COUNTS_SQL = """
+SELECT repository_id, CAST(datetime_updated AS DATE) AS date, count(*) AS number_of_activities
+FROM repo_activity WHERE repository_id IS NOT NULL AND datetime_updated IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -9,6 +9,8 @@ from oracle import assert_same, duck
 from forgelake import commands
 from forgelake.operators import checks, extract, incremental, reports
 from forgelake.plans import backfill
+from forgelake.sources import staging
+from forgelake.streaming import activity
 
 CASES = [
     (commands.daily_activity, reports.DAILY_ACTIVITY_SQL),
@@ -55,6 +57,11 @@ CASES = [
     (commands.ingest_licenses, backfill.INGEST_LICENSES_SQL),
     (commands.ingest_languages, backfill.INGEST_LANGUAGES_SQL),
     (commands.ingest_tags, backfill.INGEST_TAGS_SQL),
+    (commands.ingest_repositories, backfill.INGEST_REPOSITORIES_SQL),
+    (commands.ingest_members, backfill.INGEST_MEMBERS_SQL),
+    (commands.activity_stream, activity.DISTINCT_OBSERVATIONS_SQL),
+    (commands.daily_activity_stream, activity.DAILY_COUNTS_SQL),
+    (commands.stage_commits_roundtrip, staging.STAGED_COMMITS_ROUND_TRIP_SQL),
     (commands.ingest_commits, backfill.INGEST_COMMITS_SQL),
     (commands.new_commits, incremental.NEW_COMMITS_SQL),
     (commands.new_memberships, incremental.NEW_MEMBERSHIPS_SQL),
