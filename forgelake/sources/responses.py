@@ -96,38 +96,42 @@ def latest_fetch(responses: DataFrame, keys=("url",)) -> DataFrame:
 
 
 def latest_rows(responses: DataFrame, keys, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Rows derived from the latest fetch of each key, without moving bodies.
+    """The latest fetch of each key, reduced to the fields a job needs.
 
     ``narrow`` turns the responses (given an ``_order`` column to keep) into
-    the few columns a job needs, parsing bodies where they are read.  The
-    latest fetch of each key is found by an aggregate over the keys and the
-    fetch order alone; a semi join then keeps the rows derived from it.  So
-    the only data shuffled are fetch keys and parsed fields, never raw
-    bodies with the many fields no job reads.
+    one row per fetch holding the few columns a job needs, parsing bodies
+    where they are read.  The latest fetch of each key is then picked with
+    ``max_by`` over those parsed columns, so one scan and one shuffle do it,
+    the map side keeps only the latest fetch it has seen per key, and raw
+    bodies with the many fields no job reads never cross the network.
     """
     keys = list(keys)
     tagged = responses.withColumn("_order", F.struct(*fetch_order()))
-    marks = tagged.select(*keys, "_order").groupBy(*keys).agg(F.max("_order").alias("_order"))
-    return narrow(tagged).join(marks, [*keys, "_order"], "left_semi").drop("_order")
+    parsed = narrow(tagged)
+    rest = [c for c in parsed.columns if c not in keys and c != "_order"]
+    picked = F.max_by(F.struct(*rest), F.col("_order")).alias("_row")
+    return parsed.groupBy(*keys).agg(picked).select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
 
 
 def latest_page_items(responses: DataFrame, item_schema, keys=("url",),
                       keep=("owner_id", "repository_id", "url", "page", "fetched_at")) -> DataFrame:
     """Items of the latest fetch of each page key, when that fetch is a successful JSON array.
 
-    One row per item with its 0-based position ``pos`` and the parsed ``item``.
+    One row per item with its 0-based position ``pos`` and the parsed
+    ``item``.  A page's items travel as one parsed array (at most a page of
+    narrow structs) until the latest fetch is known, and are exploded after.
     """
     cols = list(dict.fromkeys([*keys, *keep]))
     items = F.from_json("body", ArrayType(item_schema))
 
     def narrow(tagged: DataFrame) -> DataFrame:
-        return (
-            tagged.filter(ok_array())
-            .select(*cols, "_order", F.posexplode(items).alias("pos", "item"))
-            .filter(F.col("item").isNotNull())
-        )
+        return tagged.select(*cols, "_order", F.when(ok_array(), items).alias("_items"))
 
-    return latest_rows(responses, keys, narrow)
+    latest = latest_rows(responses, keys, narrow)
+    return (
+        latest.select(*cols, F.posexplode("_items").alias("pos", "item"))
+        .filter(F.col("item").isNotNull())
+    )
 
 
 def ok_array() -> Column:
