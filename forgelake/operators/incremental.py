@@ -293,18 +293,29 @@ def contributor_reconciliation(responses: DataFrame, commits: DataFrame) -> Data
     ).filter(~F.col("reported").eqNullSafe(F.col("stored")))
 
 
-# Relative standard deviation of the distinct-count sketches.  At 1% a
-# 5% error is five standard deviations away.
-SKETCH_RSD = 0.01
+# Size of the distinct-count sketches (DataSketches HLL, log2 of the number
+# of buckets).  At 2^14 buckets the relative standard error is about 0.8%,
+# so a 5% error is six standard errors away; small groups are counted
+# exactly, since the sketch keeps a plain list of hashes until it fills.
+SKETCH_LG_K = 14
+
+
+def sketched_distinct(col: str) -> Column:
+    """Estimated number of distinct non-NULL values of ``col`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K))
 
 
 def approx_language_usage(languages: DataFrame, repositories: DataFrame) -> DataFrame:
-    """``language_usage`` with a HyperLogLog estimate of distinct repositories per language."""
+    """``language_usage`` with a sketched estimate of distinct repositories per language.
+
+    Sketches combine map-side and merge, so a language held by a third of all
+    repositories costs one small sketch per task, not a shuffle of its ids.
+    """
     copies = repositories.filter(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
     joined = languages.join(copies, languages.repository_id == copies.id)
     return joined.groupBy("language").agg(
         F.sum(F.col("used_count") * F.col("copies")).cast("bigint").alias("number_of_used"),
-        F.approx_count_distinct("id", SKETCH_RSD).alias("number_of_repositories"),
+        sketched_distinct("id").alias("number_of_repositories"),
     )
 
 
@@ -315,7 +326,7 @@ def approx_repository_contributors(commits: DataFrame) -> DataFrame:
         .groupBy("repository_id")
         .agg(
             F.count(F.lit(1)).alias("commit_rows"),
-            F.approx_count_distinct("author_id", SKETCH_RSD).alias("contributors"),
+            sketched_distinct("author_id").alias("contributors"),
         )
     )
 
