@@ -83,3 +83,12 @@ def test_staged_files_are_never_rewritten(spark):
     second = staging.stage_rows(df, area)
     assert first != second
     assert staging.read_staged(spark, area + "/*").count() == 2
+
+
+def test_ship_package_keeps_executor_python_working(spark):
+    from forgelake.session import ship_package
+
+    ship_package(spark)
+    pages = spark.createDataFrame([(1, "/orgs/acme/repositories", 200, PAGE, dt.datetime(2024, 1, 5))],
+                                  schemas.LISTING_PAGES)
+    assert extract.extract_listing(pages).count() == 5
