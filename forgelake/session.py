@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Applications that have been handed the package.
+_SHIPPED: set[str] = set()
 
 # Settings the jobs need for correct results: instants are read and written
 # in UTC, maps parsed from JSON keep the last value of a repeated key, and
@@ -31,8 +38,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     whoever starts the session (``spark.checkpoint.dir`` or
     ``SparkContext.setCheckpointDir``); on a cluster it has to be a shared
     file system that outlives any executor.
-    A session in local mode without one (a single machine, as in tests) gets
-    a fresh folder in the system's temporary directory.
+    A session in local mode without one (a single machine, as in tests) uses
+    a folder in its warehouse directory.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
@@ -41,16 +48,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if configured:
             sc.setCheckpointDir(configured)
         elif sc.master.startswith("local"):
-            import tempfile
-
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="forgelake-checkpoints-"))
+            sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/forgelake-checkpoints")
         else:
             raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
         found = sc.getCheckpointDir()
     return found
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
     Used before a job's first write, so later steps read exactly the rows
@@ -63,21 +68,17 @@ def materialize(df):
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers.
 
-    Only needed where the package is not installed on the cluster's nodes:
-    it zips the package on the driver and hands it to ``addPyFile``, which
-    distributes it with the application.  The steps that run Python on
-    executors are the listing page parser and live fetching.
+    The first call of an application zips the package and hands it to
+    ``addPyFile``, which distributes it; later calls do nothing.  Every job
+    that runs this package's Python on executors calls it.
     """
-    import os
-    import tempfile
-    import zipfile
-
-    package = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="forgelake-package-"), "forgelake.zip")
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="forgelake-package-"), "forgelake.zip")
     with zipfile.ZipFile(archive, "w") as zipped:
-        for folder, _, files in os.walk(package):
-            for name in files:
-                if name.endswith(".py"):
-                    path = os.path.join(folder, name)
-                    zipped.write(path, os.path.relpath(path, os.path.dirname(package)))
-    spark.sparkContext.addPyFile(archive)
+        for path in sorted(package.rglob("*.py")):
+            zipped.write(path, path.relative_to(package.parent))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)
