@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, embedding_dedup, html_density, packing, quality, simhash, surrogates
+from . import byte_bpe, embedding_dedup, html_density, katz, packing, quality, simhash, surrogates
 
 # Stands in for the secret of a deployment.
 SURROGATE_KEY = "surrogates-1"
@@ -43,6 +43,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", in_fold(F.col("doc_id"), 7, 2).alias("held_out"))
+    return katz.score_documents(docs, ~F.col("held_out")).withColumn("held_out", in_fold(F.col("doc_id"), 7, 2))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of documents by training sequence, with a checksum of their ids."""
     pieces = packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
