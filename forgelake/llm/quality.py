@@ -26,6 +26,9 @@ _MARKS = np.array([ord(c) for c in ".,;:'\"()-?"])
 _SYMBOLS = np.array([b for b in range(33, 127) if not chr(b).isalnum() and b not in _MARKS])
 
 
+STATISTICS = 12
+
+
 def statistics(text: str | None) -> list[float]:
     """Numbers that describe a text's form: 12 shares and sizes."""
     data = (text or "").encode()
@@ -51,7 +54,7 @@ def statistics(text: str | None) -> list[float]:
 
 
 def _table(texts: pd.Series) -> np.ndarray:
-    return np.array([statistics(text) for text in texts], dtype=np.float64).reshape(len(texts), -1)
+    return np.array([statistics(text) for text in texts], dtype=np.float64).reshape(len(texts), STATISTICS)
 
 
 @dataclass
@@ -135,7 +138,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
     # The sample has a fixed bound, so it may be broadcast.
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").mapInPandas(measured, "doc_id long, quality int, numbers array<double>")
     found = rows.toPandas().sort_values("doc_id", kind="stable")
-    numbers = np.array(found.numbers.tolist(), dtype=np.float64).reshape(len(found), -1)
+    numbers = np.array(found.numbers.tolist(), dtype=np.float64).reshape(len(found), STATISTICS)
     return fit_trees(numbers, found.quality.to_numpy(dtype=np.float64))
 
 

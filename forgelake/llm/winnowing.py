@@ -30,7 +30,7 @@ def add_fingerprint(rows: DataFrame, text: str, name: str, gram: int = GRAM_WORD
     them.  Case doesn't matter.  A text of fewer than ``gram`` words has one
     hash over all of them; a NULL text or one without words has none.
     """
-    lower = F.lower(F.trim(F.coalesce(F.col(text), F.lit(""))))
+    lower = F.lower(F.trim(F.coalesce(F.col(text), F.lit("")), F.lit(" \t\n\v\f\r")))
     found = (
         F.when(lower == "", F.array().cast("array<string>"))
         # Scripts written without spaces take three bytes a character.
