@@ -42,7 +42,7 @@ def activity_between(spark: SparkSession, data_dir: str) -> DataFrame:
     persisted partitioned by day (only those days are replaced) and read back."""
     t = _tables(spark, data_dir)
     path = work_folder(spark, "daily-activity")
-    reports.persist_by_day(reports.activity_between(t.repo_activity, *ACTIVITY_RANGE), path)
+    reports.persist_by_day(reports.activity_between(t.repo_activity, *ACTIVITY_RANGE), path, *ACTIVITY_RANGE)
     return reports.read_by_day(spark, path, *ACTIVITY_RANGE)
 
 

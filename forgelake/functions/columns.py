@@ -15,7 +15,7 @@ API_INSTANT = "yyyy-MM-dd'T'HH:mm:ssX"
 STAGED_INSTANT = "yyyy-MM-dd HH:mm:ss"
 STAGED_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 # A commit sha: 40 hexadecimal digits.
-SHA_SHAPE = r"^[0-9a-fA-F]{40}$"
+SHA_SHAPE = r"^[0-9a-fA-F]{40}\z"
 # A decimal integer as staged text.
 INTEGER_SHAPE = r"^[+-]?\d+$"
 # The marker staged CSV files use for NULL.

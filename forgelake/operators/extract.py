@@ -22,6 +22,7 @@ from ..functions.columns import (
     url_base,
 )
 from ..functions.html import listing_rows
+from ..session import ship_package
 from ..sources.responses import PAGED_ENDPOINTS, classify, endpoint, latest_page_items, latest_rows
 from .rows import latest_per_key
 
@@ -283,16 +284,22 @@ def failed_lookups(responses: DataFrame) -> DataFrame:
     return latest.filter(~F.col("ok")).drop("ok")
 
 
-def _labelled(responses: DataFrame, names) -> DataFrame:
-    """Paged responses of ``names`` in one scan, with the short endpoint name and ``base_url``."""
+def _labelled(responses: DataFrame, names, by_id: bool = False) -> DataFrame:
+    """Paged responses of ``names`` in one scan, with the short endpoint name and ``base_url``.
+
+    With ``by_id``, ``base_url`` holds the parent's id instead, where there is
+    one, so the pages of a renamed parent stay together.
+    """
     short = F.col("endpoint")
     for name, segment in PAGED_ENDPOINTS.items():
         short = F.when(F.col("endpoint") == name, F.lit(segment)).otherwise(short)
     labelled = classify(responses, names).withColumn("endpoint", short)
-    return labelled.withColumn("base_url", url_base("url"))
+    url = url_base("url")
+    parent = F.when(F.col("endpoint").isin("members", "repos"), F.col("owner_id")).otherwise(F.col("repository_id"))
+    return labelled.withColumn("base_url", F.coalesce(parent.cast("string"), url) if by_id else url)
 
 
-def latest_pages(responses: DataFrame, names=PAGED) -> DataFrame:
+def latest_pages(responses: DataFrame, names=PAGED, by_id: bool = False) -> DataFrame:
     """The latest fetch of every (parent, page) of the paged endpoints ``names``, without bodies.
 
     A parent is its URL without the query (``base_url``); ``items`` is the
@@ -304,7 +311,7 @@ def latest_pages(responses: DataFrame, names=PAGED) -> DataFrame:
             F.json_array_length("body").alias("items"),
         )
 
-    return latest_rows(_labelled(responses, names), ["base_url", "page"], narrow)
+    return latest_rows(_labelled(responses, names, by_id), ["base_url", "page"], narrow)
 
 
 def page_set_status(pages: DataFrame) -> DataFrame:
@@ -364,13 +371,13 @@ def page_sets(responses: DataFrame) -> DataFrame:
 
 def complete_page_items(responses: DataFrame, name: str, item_schema) -> DataFrame:
     """Items of pages 1..k (latest fetches) of the parents of endpoint ``name``
-    whose page set is complete; each row keeps ``base_url`` and the path's
+    whose page set is complete, by the parent's id; each row keeps the path's
     lower-cased ``login`` so callers can match parents."""
-    done = page_set_status(latest_pages(responses, (name,))).filter("complete")
+    done = page_set_status(latest_pages(responses, (name,), by_id=True)).filter("complete")
     # One row per page to load, so the join below is keyed by (parent, page).
     wanted = done.select("base_url", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("page"))
     items = latest_page_items(
-        _labelled(responses, (name,)), item_schema, keys=("base_url", "page"),
+        _labelled(responses, (name,), by_id=True), item_schema, keys=("base_url", "page"),
         keep=("owner_id", "repository_id", "url", "page", "fetched_at", "login"),
     )
     return items.join(wanted, ["base_url", "page"], "left_semi")
@@ -389,6 +396,7 @@ def extract_listing(pages: DataFrame) -> DataFrame:
     Parsing is per page and needs no shuffle; a page stored twice collapses
     in the final one-row-per-key aggregate.
     """
+    ship_package(pages.sparkSession)
     entries = (
         pages.filter(F.col("status") == 200)
         .select("organization_id", "fetched_at", "body")

@@ -87,13 +87,11 @@ def repos_without_commits(repositories: DataFrame, commits: DataFrame, accounts:
 
 def unknown_license_keys(repositories: DataFrame, licenses: DataFrame) -> DataFrame:
     """License keys used by repositories but missing from the license table."""
-    used = repositories.filter(F.col("license_key").isNotNull())
-    known = _keys(licenses, "key", "license_key")
-    # The license catalogue is a fixed list, small enough to broadcast.
-    return (
-        used.join(F.broadcast(known), "license_key", "left_anti")
+    used = (
+        repositories.filter(F.col("license_key").isNotNull())
         .groupBy("license_key").agg(F.count_distinct("id").alias("number_of_repositories"))
     )
+    return used.join(_keys(licenses, "key", "license_key"), "license_key", "left_anti")
 
 
 def one_account_per_id(accounts: DataFrame) -> DataFrame:

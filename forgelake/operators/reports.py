@@ -66,14 +66,20 @@ def activity_between(activity: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
-def persist_by_day(daily: DataFrame, path: str) -> None:
-    """Write daily counts partitioned by ``date``, replacing only the days present in ``daily``.
+def persist_by_day(daily: DataFrame, path: str, start: str, end: str) -> None:
+    """Write daily counts partitioned by ``date``, replacing the days ``start <= date < end``.
 
     Dynamic partition overwrite leaves every other day's folder untouched,
-    so re-running one range never rewrites the rest of history.
+    so re-running one range never rewrites the rest of history.  Each day of
+    the range also gets a row without a repository, so that a day which has
+    become empty replaces its old counts too.
     """
+    days = daily.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1))).alias("date")
+    )
+    marks = days.select(F.lit(None).cast("bigint").alias("repository_id"), "date", F.lit(0).cast("bigint").alias("number_of_activities"))
     (
-        daily.write.mode("overwrite")
+        daily.unionByName(marks).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(path)
@@ -85,7 +91,7 @@ def read_by_day(spark, path: str, start: str, end: str) -> DataFrame:
     schema = "repository_id BIGINT, number_of_activities BIGINT, date DATE"
     stored = spark.read.schema(schema).parquet(path)
     kept = stored.filter((F.col("date") >= F.lit(start).cast("date")) & (F.col("date") < F.lit(end).cast("date")))
-    return kept.select("repository_id", "date", "number_of_activities")
+    return kept.filter("repository_id IS NOT NULL").select("repository_id", "date", "number_of_activities")
 
 
 def language_usage(languages: DataFrame, repositories: DataFrame) -> DataFrame:
@@ -112,9 +118,7 @@ def license_usage(licenses: DataFrame, repositories: DataFrame) -> DataFrame:
         repositories.filter(F.col("license_key").isNotNull())
         .groupBy("license_key").agg(F.count("id").alias("n"))
     )
-    # The license catalogue is a fixed list (it does not grow with the data),
-    # so it is broadcast to where the per-key counts are.
-    joined = F.broadcast(licenses).join(per_key, licenses.key == per_key.license_key, "inner")
+    joined = licenses.join(per_key, licenses.key == per_key.license_key, "inner")
     return (
         joined.groupBy("key", "name")
         .agg(F.sum("n").cast("bigint").alias("number_of_repositories"))

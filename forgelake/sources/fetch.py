@@ -24,6 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ship_package
 from ..functions.columns import PAGE_SIZE, url_path
 from ..operators.reports import organizations
 from ..operators.rows import latest_per_key, newest_row_per_id
@@ -214,6 +215,7 @@ def fetch_pages(requests: DataFrame, get: Transport, base_url: str, page_size: i
     parent are fetched in order inside one task.
     """
     spread = requests.select("parent_id", "path").repartition(tasks, "parent_id")
+    ship_package(spread.sparkSession)
     return spread.mapInPandas(
         _page_fetcher(get, base_url, page_size, max_pages, requests_per_hour / max(tasks, 1)), RESPONSE_SCHEMA
     )
@@ -242,4 +244,5 @@ def fetch_objects(requests: DataFrame, get: Transport, base_url: str, tasks: int
                   requests_per_hour: float = 5000) -> DataFrame:
     """Fetch one object per distinct requested path from the live service."""
     distinct = requests.select("parent_id", "path").dropDuplicates(["path"]).repartition(tasks, "path")
+    ship_package(distinct.sparkSession)
     return distinct.mapInPandas(_object_fetcher(get, base_url, requests_per_hour / max(tasks, 1)), RESPONSE_SCHEMA)

@@ -86,15 +86,6 @@ def classify(responses: DataFrame, names) -> DataFrame:
     )
 
 
-def latest_fetch(responses: DataFrame, keys=("url",)) -> DataFrame:
-    """The latest fetch of each key (``url`` by default), whole rows, bodies included.
-
-    Moves every body through a shuffle; prefer ``latest_rows`` when a job
-    needs only a few fields of each body.
-    """
-    return latest_per_key(responses, list(keys), fetch_order())
-
-
 def latest_rows(responses: DataFrame, keys, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The latest fetch of each key, reduced to the fields a job needs.
 
@@ -142,17 +133,3 @@ def ok_array() -> Column:
 def ok_object() -> Column:
     """A successful object: status 200 and a JSON object body."""
     return (F.col("status") == 200) & is_json_object("body")
-
-
-def page_items(pages: DataFrame, item_schema, keep=("owner_id", "repository_id", "url", "page", "fetched_at")) -> DataFrame:
-    """One row per item of successful JSON array pages, with its 0-based position on the page."""
-    items = F.from_json("body", ArrayType(item_schema))
-    return (
-        pages.filter(ok_array())
-        .select(*keep, F.posexplode(items).alias("pos", "item"))
-        .filter(F.col("item").isNotNull())
-    )
-
-
-def with_base_url(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("base_url", url_base("url"))

@@ -31,6 +31,12 @@ _SCHEMAS.update({
 })
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is one file rather than a folder, on any file system Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(found).isFile()
+
+
 def table_path(root: str, name: str) -> str:
     """Where table ``name`` lies below ``root``: a Parquet file or folder named ``name.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"

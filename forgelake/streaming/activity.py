@@ -13,28 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..sources.tables import is_file
 
 DEFAULT_LATENESS = "4 days"
 
 
-def parquet_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
-    """A Parquet table (a folder of files, or one file) as a stream, oldest files first.
+def parquet_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table (a folder of files, or one file) as a stream.
+
+    All files that are there form one micro-batch: writers finish files in any
+    order, and a watermark that moved between them would drop rows as late.
 
     A file stream watches a folder; a table stored as a single file is read
     as its folder filtered to that file's name.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    files = spark.read.schema(schema).parquet(path).inputFiles()
+    reader = spark.readStream.schema(schema)
     clean = path.rstrip("/")
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + clean.rsplit("/", 1)[-1]):
+    if is_file(spark, clean):
         folder, name = clean.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder or "/")
     return reader.parquet(path)
 
 
-def read_activity_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
-    """The activity table's Parquet files as a stream, oldest files first."""
-    return parquet_stream(spark, path, schemas.REPO_ACTIVITY, max_files)
+def read_activity_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The activity table's Parquet files as a stream."""
+    return parquet_stream(spark, path, schemas.REPO_ACTIVITY)
 
 
 def distinct_observations(observations: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:

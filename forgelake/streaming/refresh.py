@@ -17,23 +17,23 @@ from ..sources.staging import FEED_CSV
 from ..sources.tables import TableStore
 
 
-def stream_change_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_change_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The change feed folder as a stream of feed rows."""
     return (
-        spark.readStream.options(**FEED_CSV).option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.options(**FEED_CSV)
         .schema(schemas.CHANGE_FEED).csv(feed_dir)
     )
 
 
 def run_refresh_stream(spark: SparkSession, feed_dir: str, store: TableStore, responses: DataFrame,
-                       checkpoint: str, files_per_batch: int = 1) -> None:
+                       checkpoint: str) -> None:
     """Refresh commits, tags and languages for every feed batch available, then stop."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_refresh(store, batch, responses)
 
     query = (
-        stream_change_feed(spark, feed_dir, files_per_batch)
+        stream_change_feed(spark, feed_dir)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()

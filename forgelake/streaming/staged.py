@@ -1,7 +1,7 @@
 """Draining the commit staging area with Structured Streaming.
 
 Staged files are immutable CSV files; the file stream reads each new file
-once, oldest first, and the checkpoint records which files are done, so a
+once, and the checkpoint records which files are done, so a
 stopped drain resumes without losing or repeating rows.  Every micro-batch
 quarantines invalid rows (with their file name) and appends the valid,
 unseen commits; both writes are idempotent, so a replayed batch adds
@@ -23,13 +23,12 @@ from ..sources.tables import TableStore
 STAGED_TEXT = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.COMMITS.fields])
 
 
-def stream_staged_files(spark: SparkSession, staging_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_staged_files(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Staged CSV files as a stream of text rows with ``file_name`` and ``staged_at``."""
     options = dict(STAGED_CSV)
     options.pop("nullValue")
     stream = (
         spark.readStream.options(**options).option("multiLine", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
         .schema(STAGED_TEXT).csv(staging_dir)
     )
     return stream.select(
@@ -50,11 +49,14 @@ def drain_batch(store: TableStore, quarantine_dir: str):
     return handle
 
 
-def run_drain(spark: SparkSession, staging_dir: str, store: TableStore, checkpoint: str, quarantine_dir: str,
-              files_per_batch: int = 1) -> None:
-    """Load everything staged so far into ``commits``, then stop."""
+def run_drain(spark: SparkSession, staging_dir: str, store: TableStore, checkpoint: str, quarantine_dir: str) -> None:
+    """Load everything staged so far into ``commits``, then stop.
+
+    All new files form one micro-batch, so of a commit staged several times the
+    latest copy is kept.
+    """
     query = (
-        stream_staged_files(spark, staging_dir, files_per_batch)
+        stream_staged_files(spark, staging_dir)
         .writeStream.foreachBatch(drain_batch(store, quarantine_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()

@@ -126,11 +126,52 @@ def test_persist_by_day_replaces_only_the_written_days(spark):
     day = dt.date
     first = spark.createDataFrame([(1, day(2024, 6, 9), 5), (1, day(2024, 6, 10), 6), (2, day(2024, 6, 11), 7)],
                                   "repository_id bigint, date date, number_of_activities bigint")
-    persist_by_day(first, path)
+    persist_by_day(first, path, "2024-06-09", "2024-06-13")
     second = spark.createDataFrame([(3, day(2024, 6, 10), 1)], "repository_id bigint, date date, number_of_activities bigint")
-    persist_by_day(second, path)
+    persist_by_day(second, path, "2024-06-10", "2024-06-11")
     got = sorted(tuple(r) for r in read_by_day(spark, path, "2024-06-01", "2024-07-01").collect())
     assert got == [(1, day(2024, 6, 9), 5), (2, day(2024, 6, 11), 7), (3, day(2024, 6, 10), 1)]
+    # A day that has become empty loses its old counts.
+    persist_by_day(second, path, "2024-06-10", "2024-06-12")
+    got = sorted(tuple(r) for r in read_by_day(spark, path, "2024-06-01", "2024-07-01").collect())
+    assert got == [(1, day(2024, 6, 9), 5), (3, day(2024, 6, 10), 1)]
+
+
+def test_streams_keep_every_row_of_files_finished_in_any_order(spark):
+    import os
+    import random
+    from pathlib import Path
+
+    rows = spark.read.parquet(table_path(str(data_root() / "sf0.01"), "repo_activity"))
+    source = work_folder(spark, "activity-files")
+    rows.repartitionByRange(6, "datetime_updated").write.parquet(source)
+    files = sorted(Path(source.removeprefix("file:")).glob("part-*.parquet"))
+    random.Random(3).shuffle(files)
+    for age, file in enumerate(files):
+        os.utime(file, (1_700_000_000 + 60 * age,) * 2)
+    kept = rows.filter("repository_id is not null and datetime_updated is not null")
+    work = work_folder(spark, "activity-files-work")
+    for _ in range(2):
+        # The second run restarts from the checkpoint and adds nothing.
+        streamed = activity.run_distinct_observations(spark, source, f"{work}/pairs", f"{work}/pairs-cp")
+        assert _rows(streamed) == _rows(kept.distinct())
+        streamed = activity.run_daily_counts(spark, source, f"{work}/days", f"{work}/days-cp")
+        assert _rows(streamed) == _rows(reports.daily_activity(kept))
+
+
+def test_pages_of_a_renamed_repository_make_one_set(spark):
+    import datetime as dt
+    import json
+
+    from forgelake import schemas
+    from forgelake.operators import extract
+
+    def page(url, number, count):
+        items = [{"sha": f"{number}{i:039d}"} for i in range(count)]
+        return (1, 7, f"https://api.example.com/repos/acme/{url}/commits?per_page=100&page={number}", number, 200, json.dumps(items), dt.datetime(2024, 6, number))
+
+    pages = spark.createDataFrame([page("old", 1, 100), page("new", 2, 1)], "owner_id bigint, repository_id bigint, url string, page int, status int, body string, fetched_at timestamp")
+    assert extract.complete_page_items(pages, "commits", schemas.COMMIT_ITEM).count() == 101
 
 
 def test_parquet_store_appends_replaces_and_claims(spark):
