@@ -59,16 +59,22 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def _signatures(bits: Column, segment: int, width: int) -> Column:
-    """Index rows (segment, wiped bit or -1, remaining bits, side) of one segment."""
+    """Index rows (signature, side) of one segment: the segment as it is, on both
+    sides, and with each bit wiped out, on the side that the bit tells.
+
+    A signature packs the segment's number, the wiped bit and the remaining bits.
+    """
 
     def row(wiped: Column, rest: Column, side: Column) -> Column:
-        return F.struct(F.lit(segment).alias("segment"), wiped.alias("wiped"), rest.alias("rest"), side.alias("side"))
+        packed = F.xxhash64(rest, wiped, F.lit(segment)) if width > 32 else rest + F.shiftleft((wiped + 1 + 64 * segment).cast("long"), 32)
+        return F.struct(packed.alias("signature"), side.alias("side"))
 
     def without(bit: Column) -> Column:
         mask = F.bitwise_not(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
         return row(bit, bits.bitwiseAND(mask), F.getbit(bits, bit).cast("int"))
 
-    return F.concat(F.array(row(F.lit(-1), bits, F.lit(0))), F.transform(F.sequence(F.lit(0), F.lit(width - 1)), without))
+    whole = F.array(*(row(F.lit(-1), bits, F.lit(side)) for side in (0, 1)))
+    return F.concat(whole, F.transform(F.sequence(F.lit(0), F.lit(width - 1)), without))
 
 
 def near_pairs(classes: DataFrame, distance: int = MOST_BITS) -> DataFrame:
@@ -76,20 +82,23 @@ def near_pairs(classes: DataFrame, distance: int = MOST_BITS) -> DataFrame:
 
     ``classes`` holds each fingerprint once, with one doc_id.  A signature with
     a wiped bit only meets the other side, where that bit differs, so a pair is
-    a candidate once per segment at most.
+    a candidate at most twice per segment.
     """
     # Segments of which one must differ by at most one bit.
-    segments = next(n for n in (1, 2, 4, 8, 16, 32) if distance < 2 * n) if distance > 1 else 1
+    segments = next(n for n in (1, 2, 4, 8, 16, 32) if distance < 2 * n)
     width = 64 // segments
     mask = F.lit((1 << width) - 1 if width < 64 else -1).cast("long")
     parts = [F.shiftrightunsigned("fingerprint", s * width).bitwiseAND(mask) for s in range(segments)]
     signatures = F.concat(*(_signatures(part, s, width) for s, part in enumerate(parts)))
-    index = classes.select("doc_id", "fingerprint", F.inline(signatures))
-    keys = ["segment", "wiped", "rest"]
-    left = index.where("side = 0").select(*keys, F.col("doc_id").alias("a"), F.col("fingerprint").alias("fa"))
-    right = index.where("side = 1 or wiped = -1").select(*keys, F.col("doc_id").alias("b"), F.col("fingerprint").alias("fb"))
-    near = F.bit_count(F.col("fa").bitwiseXOR(F.col("fb"))) <= distance
-    return left.join(right, keys).where(near & ((F.col("wiped") >= 0) | (F.col("a") < F.col("b")))).select("a", "b")
+    # Only signatures and fingerprints are shuffled.
+    index = classes.select("fingerprint", F.inline(signatures))
+    left = index.where("side = 0").select("signature", F.col("fingerprint").alias("x"))
+    right = index.where("side = 1").select("signature", F.col("fingerprint").alias("y"))
+    near = (F.col("x") != F.col("y")) & (F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= distance)
+    pairs = left.join(right, "signature").where(near).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    pairs = pairs.join(classes.select(F.col("fingerprint").alias("x"), F.col("doc_id").alias("a")), "x")
+    pairs = pairs.join(classes.select(F.col("fingerprint").alias("y"), F.col("doc_id").alias("b")), "y")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MOST_BITS) -> DataFrame:
@@ -101,7 +110,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     doc_ids keep their rows; other columns are ignored.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
     components = connected_components(near_pairs(classes, distance))
     named = classes.join(components, classes.doc_id == components.node, "left").select("fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
