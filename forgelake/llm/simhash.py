@@ -95,7 +95,8 @@ def near_pairs(classes: DataFrame, distance: int = MOST_BITS) -> DataFrame:
     left = index.where("side = 0").select("signature", F.col("fingerprint").alias("x"))
     right = index.where("side = 1").select("signature", F.col("fingerprint").alias("y"))
     near = (F.col("x") != F.col("y")) & (F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= distance)
-    pairs = left.join(right, "signature").where(near).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    # Written before ids are looked up, so that Spark plans the two steps apart.
+    pairs = materialize(left.join(right, "signature").where(near).select("x", "y"))
     pairs = pairs.join(classes.select(F.col("fingerprint").alias("x"), F.col("doc_id").alias("a")), "x")
     pairs = pairs.join(classes.select(F.col("fingerprint").alias("y"), F.col("doc_id").alias("b")), "y")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
