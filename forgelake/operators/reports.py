@@ -71,13 +71,13 @@ def persist_by_day(daily: DataFrame, path: str, start: str, end: str) -> None:
 
     Dynamic partition overwrite leaves every other day's folder untouched,
     so re-running one range never rewrites the rest of history.  Each day of
-    the range also gets a row without a repository, so that a day which has
+    the range also gets a row without a count, so that a day which has
     become empty replaces its old counts too.
     """
     days = daily.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1))).alias("date")
     )
-    marks = days.select(F.lit(None).cast("bigint").alias("repository_id"), "date", F.lit(0).cast("bigint").alias("number_of_activities"))
+    marks = days.select(F.lit(None).cast("bigint").alias("repository_id"), "date", F.lit(None).cast("bigint").alias("number_of_activities"))
     (
         daily.unionByName(marks).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -91,7 +91,7 @@ def read_by_day(spark, path: str, start: str, end: str) -> DataFrame:
     schema = "repository_id BIGINT, number_of_activities BIGINT, date DATE"
     stored = spark.read.schema(schema).parquet(path)
     kept = stored.filter((F.col("date") >= F.lit(start).cast("date")) & (F.col("date") < F.lit(end).cast("date")))
-    return kept.filter("repository_id IS NOT NULL").select("repository_id", "date", "number_of_activities")
+    return kept.filter("number_of_activities IS NOT NULL").select("repository_id", "date", "number_of_activities")
 
 
 def language_usage(languages: DataFrame, repositories: DataFrame) -> DataFrame:
