@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import checks, extract, incremental, reports
+from .operators import checks, extract, history, incremental, reports
 from .plans import backfill, daily, refresh
 from .session import configure, materialize
 from .sources import fetch, staging
@@ -105,6 +105,36 @@ def organization_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.organization_languages(t.accounts, t.repositories, t.repo_languages)
 
 
+# Project history.
+
+def release_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits, authors and tags of each release since the previous one."""
+    t = _tables(spark, data_dir)
+    return history.release_history(t.commits, t.repo_tags)
+
+
+def fork_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories grouped by shared commits, with each family's true commit count."""
+    return history.fork_families(_tables(spark, data_dir).commits)
+
+
+def key_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few authors wrote half of each repository's commits."""
+    return history.key_authors(_tables(spark, data_dir).commits)
+
+
+def contributor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors still active in each year, by organization and the year they joined."""
+    t = _tables(spark, data_dir)
+    return history.contributor_retention(t.commits, t.repositories)
+
+
+def commit_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits dated before their repository's creation or after they were fetched."""
+    t = _tables(spark, data_dir)
+    return history.commit_clock_skew(t.commits, t.repositories, t.api_responses)
+
+
 # Checks.
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,6 +456,12 @@ def refresh_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.plan_refresh_languages(_feed(t), t.repo_languages, t.api_responses)
 
 
+def refresh_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New values of stored repositories, where fetched data is newer."""
+    t = _tables(spark, data_dir)
+    return refresh.run_refresh_repositories(FrameStore(t), t.api_responses)
+
+
 def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly refresh end to end, as a dry run: row counts before and after."""
     t = _tables(spark, data_dir)

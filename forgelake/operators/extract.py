@@ -421,7 +421,7 @@ __all__ = [
 
 # Reference SQL for DuckDB over a view named ``api_responses``, written from
 # the extraction rules with window functions and DuckDB's JSON functions.
-_PATHS = """
+RESPONSE_PATHS_SQL = """
   SELECT *, regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path,
          CASE WHEN json_valid(body) THEN json_type(body) END AS kind
   FROM api_responses
@@ -433,7 +433,7 @@ def latest_items_sql(path_pattern: str, item_type: str) -> str:
     return f"""
   l AS (
     SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page DESC) AS rn
-    FROM ({_PATHS}) WHERE regexp_full_match(path, '{path_pattern}')),
+    FROM ({RESPONSE_PATHS_SQL}) WHERE regexp_full_match(path, '{path_pattern}')),
   ok AS (
     SELECT owner_id, repository_id, fetched_at, page, json_transform(body, '{item_type}') AS items
     FROM l WHERE rn = 1 AND status = 200 AND kind = 'ARRAY'),
@@ -446,7 +446,7 @@ def latest_items_sql(path_pattern: str, item_type: str) -> str:
 EXTRACT_LANGUAGES_SQL = f"""
 WITH f AS (
   SELECT *, row_number() OVER (PARTITION BY repository_id ORDER BY fetched_at DESC, page DESC) AS rn
-  FROM ({_PATHS}) WHERE regexp_matches(path, '/repos/[^/]+/[^/]+/languages$') AND repository_id IS NOT NULL)
+  FROM ({RESPONSE_PATHS_SQL}) WHERE regexp_matches(path, '/repos/[^/]+/[^/]+/languages$') AND repository_id IS NOT NULL)
 SELECT repository_id, e.key AS language, CAST(e.value AS BIGINT) AS used_count
 FROM (SELECT repository_id, unnest(map_entries(json_transform(body, '"MAP(VARCHAR, BIGINT)"'))) AS e
       FROM f WHERE rn = 1 AND status = 200 AND kind = 'OBJECT')
@@ -486,7 +486,7 @@ WHERE rn = 1
 EXTRACT_LICENSE_KEYS_SQL = f"""
 WITH l AS (
   SELECT *, row_number() OVER (ORDER BY fetched_at DESC, page DESC) AS rn
-  FROM ({_PATHS}) WHERE path = '/licenses')
+  FROM ({RESPONSE_PATHS_SQL}) WHERE path = '/licenses')
 SELECT DISTINCT item.key AS key
 FROM (SELECT unnest(json_transform(body, '[{{"key": "VARCHAR"}}]')) AS item
       FROM l WHERE rn = 1 AND status = 200 AND kind = 'ARRAY')
@@ -536,7 +536,7 @@ WHERE rn = 1
 EXTRACT_ACCOUNTS_SQL = f"""
 WITH l AS (
   SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page DESC) AS rn
-  FROM ({_PATHS}) WHERE regexp_full_match(path, '/users/[^/]+')),
+  FROM ({RESPONSE_PATHS_SQL}) WHERE regexp_full_match(path, '/users/[^/]+')),
 a AS (
   SELECT url, fetched_at, json_transform(body, '{{"id": "BIGINT", "login": "VARCHAR", "html_url": "VARCHAR",
     "type": "VARCHAR", "name": "VARCHAR", "blog": "VARCHAR", "location": "VARCHAR", "email": "VARCHAR",
@@ -557,7 +557,7 @@ WHERE rn2 = 1
 EXTRACT_LICENSES_SQL = f"""
 WITH l AS (
   SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page DESC) AS rn
-  FROM ({_PATHS}) WHERE regexp_full_match(path, '/licenses/[^/]+')),
+  FROM ({RESPONSE_PATHS_SQL}) WHERE regexp_full_match(path, '/licenses/[^/]+')),
 a AS (
   SELECT url, fetched_at, json_transform(body, '{{"key": "VARCHAR", "name": "VARCHAR", "spdx_id": "VARCHAR",
     "html_url": "VARCHAR", "description": "VARCHAR", "implementation": "VARCHAR"}}') AS b
@@ -577,7 +577,7 @@ WITH p AS (
          WHEN regexp_full_match(path, '/licenses/[^/]+') THEN 'license'
          WHEN regexp_full_match(path, '/repos/[^/]+/[^/]+') THEN 'repo'
          WHEN regexp_full_match(path, '/repos/[^/]+/[^/]+/languages') THEN 'languages' END AS endpoint
-  FROM ({_PATHS})),
+  FROM ({RESPONSE_PATHS_SQL})),
 l AS (
   SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page DESC) AS rn
   FROM p WHERE endpoint IS NOT NULL)
@@ -599,7 +599,7 @@ WITH q AS (
          WHEN regexp_full_match(path, '/repos/[^/]+/[^/]+/commits') THEN 'commits'
          WHEN regexp_full_match(path, '/repos/[^/]+/[^/]+/tags') THEN 'tags'
          WHEN regexp_full_match(path, '/repos/[^/]+/[^/]+/contributors') THEN 'contributors' END AS endpoint
-  FROM ({_PATHS})),
+  FROM ({RESPONSE_PATHS_SQL})),
 l AS (
   SELECT *, row_number() OVER (PARTITION BY base_url, page ORDER BY fetched_at DESC) AS rn
   FROM q WHERE endpoint IS NOT NULL),

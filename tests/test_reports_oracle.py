@@ -7,8 +7,8 @@ from conftest import data_root
 from oracle import assert_same, duck
 
 from forgelake import commands
-from forgelake.operators import checks, extract, incremental, reports
-from forgelake.plans import backfill
+from forgelake.operators import checks, extract, history, incremental, reports
+from forgelake.plans import backfill, refresh
 from forgelake.sources import staging
 from forgelake.streaming import activity
 
@@ -69,6 +69,12 @@ CASES = [
     (commands.unknown_authors, incremental.UNKNOWN_AUTHORS_SQL),
     (commands.unresolved_commits, incremental.UNRESOLVED_COMMITS_SQL),
     (commands.contributor_reconciliation, incremental.CONTRIBUTOR_RECONCILIATION_SQL),
+    (commands.release_history, history.RELEASE_HISTORY_SQL),
+    (commands.fork_families, history.FORK_FAMILIES_SQL),
+    (commands.key_authors, history.KEY_AUTHORS_SQL),
+    (commands.contributor_retention, history.CONTRIBUTOR_RETENTION_SQL),
+    (commands.commit_clock_skew, history.COMMIT_CLOCK_SKEW_SQL),
+    (commands.refresh_repositories, refresh.REFRESH_REPOSITORIES_SQL),
 ]
 
 
