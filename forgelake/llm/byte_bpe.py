@@ -24,7 +24,7 @@ from ..session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Words whose ids a worker remembers, in each of two generations.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 200_000
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
