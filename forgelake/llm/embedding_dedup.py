@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize, ship_package
-from .components import connected_components
+from ..operators.components import connected_components
 
 LEAST_COSINE = 0.93
 SAMPLE_VECTORS = 10_000
