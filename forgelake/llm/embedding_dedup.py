@@ -1,14 +1,16 @@
 """Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
 
-A rotation is learned on a bounded sample so that the signs of the rotated
-vectors make balanced binary codes.  Every vector's code is indexed in many
-tables, each by its own choice of bits; near vectors share the bits of at least
-one table.  Within a bucket, vectors are compared by cosine in blocks: a task
+Rotations are learned on a bounded sample so that the signs of the rotated
+vectors make balanced binary codes.  Every vector is indexed in many tables,
+each by its own bits of these codes; near vectors share the bits of at least one
+table.  Longer keys are shared less often, so larger inputs get more tables.
+Within a bucket, vectors are compared by cosine in blocks: a task
 holds two blocks, and only counts and one link per vector leave it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +24,12 @@ from ..operators.components import connected_components
 LEAST_COSINE = 0.93
 SAMPLE_VECTORS = 10_000
 TABLES = 24
+# The share of pairs at exactly the least cosine that must meet in some table.
+LEAST_RECALL = 0.95
 BLOCK_VECTORS = 512
 
 
-def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 50) -> np.ndarray:
+def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 50, seed: int = 7) -> np.ndarray:
     """A projection (dimensions x bits) whose signs are balanced binary codes.
 
     Starts from the principal directions and alternates between the nearest
@@ -34,37 +38,57 @@ def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 50) -> np.ndarra
     _, _, directions = np.linalg.svd(sample, full_matrices=False)
     directions = directions[:bits].T
     reduced = sample @ directions
-    rotation = np.linalg.qr(np.random.default_rng(7).standard_normal((reduced.shape[1],) * 2))[0]
+    rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((reduced.shape[1],) * 2))[0]
     for _ in range(rounds):
         u, _, v = np.linalg.svd(np.where(reduced @ rotation >= 0, 1.0, -1.0).T @ reduced)
         rotation = (u @ v).T
     return directions @ rotation
 
 
-def table_masks(bits: int, key_bits: int, tables: int) -> np.ndarray:
-    """For each table, the bits of a code that make its key; all bits are used evenly."""
-    rng = np.random.default_rng(11)
-    order = np.concatenate([rng.permutation(bits) for _ in range(-(-tables * key_bits // bits))])
-    chosen = (set(order[i * key_bits : (i + 1) * key_bits].tolist()) for i in range(tables))
-    return np.array([sum(1 << bit for bit in bits_) for bits_ in chosen], dtype=np.uint64)
+def table_keys(unit: np.ndarray, projections: list[np.ndarray]) -> np.ndarray:
+    """The key of each vector (rows) in each table (columns)."""
+    return np.column_stack([(unit @ part >= 0) @ (1 << np.arange(part.shape[1])) for part in projections]).astype(np.int32)
+
 
+def learn_tables(sample: np.ndarray, key_bits: int, tables: int = TABLES, least: float = LEAST_COSINE) -> list[np.ndarray]:
+    """A projection (dimensions x key bits) for each table, ``tables`` or more.
 
-def _links(left: dict, right: dict | None, table: int, masks: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    Each vector of the sample gets a partner at a cosine of ``least``, in the
+    direction of another vector; tables are added until enough partners meet.
+    """
+    rng = np.random.default_rng(11)
+    across = sample[rng.permutation(len(sample))] + 1e-3 * rng.standard_normal(sample.shape)
+    across -= (across * sample).sum(axis=1, keepdims=True) * sample
+    across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-12)
+    partners = least * sample + math.sqrt(1 - least**2) * across
+    projections: list[np.ndarray] = []
+    apart = np.ones(len(sample), dtype=bool)
+    turn = 0
+    while len(projections) < tables or apart.mean() > 1 - LEAST_RECALL:
+        # Later rotations stay closer to their random starts, so that they differ.
+        rotation = learn_rotation(sample, min(64, sample.shape[1]), max(50 - 5 * turn, 0), 7 + turn)
+        parts = [rotation[:, at : at + key_bits] for at in range(0, rotation.shape[1] - key_bits + 1, key_bits)]
+        apart &= (table_keys(sample, parts) != table_keys(partners, parts)).all(axis=1)
+        projections += parts
+        turn += 1
+    return projections
+
+
+def _links(left: dict, right: dict | None, table: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Links between two blocks (or within one), and those no earlier table finds."""
     other = right or left
     linked = left["vectors"] @ other["vectors"].T >= least
     if right is None:
         np.fill_diagonal(linked, False)
     a, b = np.nonzero(linked)
-    differ = left["codes"][a] ^ other["codes"][b]
     fresh = np.ones(len(a), dtype=bool)
-    for mask in masks[:table]:
-        fresh &= (differ & mask) != 0
+    for earlier in range(table):
+        fresh &= left["keys"][a, earlier] != other["keys"][b, earlier]
     return np.column_stack([a, b]), fresh
 
 
-def _block(ids, copies, codes, units) -> dict:
-    return {"ids": np.asarray(ids), "copies": np.asarray(copies), "codes": np.asarray(codes, dtype=np.int64).view(np.uint64), "vectors": np.vstack(units)}
+def _block(ids, copies, keys, units) -> dict:
+    return {"ids": np.asarray(ids), "copies": np.asarray(copies), "keys": np.vstack(keys), "vectors": np.vstack(units)}
 
 
 def _counts(ids: np.ndarray, at: np.ndarray, copies: np.ndarray) -> pd.DataFrame:
@@ -111,38 +135,35 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = LEAST_COSINE, s
         return single
     drawn = classes.where(F.col("label.width") == width).orderBy(F.xxhash64("id")).limit(sample).select("vector").toPandas()
     vectors = np.array(drawn.vector.tolist())
-    bits = min(64, width)
-    projection = learn_rotation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), bits)
-    bits = projection.shape[1]
     # Keys grow with the logarithm of the rows, so that buckets don't.
-    masks = table_masks(bits, min(bits, max(4, int(np.log2(n)) - 2)), tables)
+    key_bits = min(31, *vectors.shape, max(4, int(np.log2(n)) - 2))
+    projections = learn_tables(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), key_bits, tables, least)
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            codes = np.zeros(len(batch), dtype=np.uint64)
             unit = []
-            for i, vector in enumerate(batch.vector):
+            for vector in batch.vector:
                 vector = vector / np.abs(vector).max()
                 unit.append(vector / np.linalg.norm(vector))
-                if len(vector) == width:
-                    signs = unit[-1] @ projection >= 0
-                    codes[i] = int(np.packbits(signs, bitorder="little").tobytes().ljust(8, b"\0")[::-1].hex(), 16)
-            keys = (codes[:, None] & masks[None, :]).view(np.int64)
-            yield pd.DataFrame({"label": batch.label, "id": batch.id, "copies": batch.copies, "code": codes.view(np.int64), "unit": unit, "keys": list(keys)})
+            keys = np.zeros((len(batch), len(projections)), dtype=np.int32)
+            usual = [i for i, vector in enumerate(unit) if len(vector) == width]
+            if usual:
+                keys[usual] = table_keys(np.array([unit[i] for i in usual]), projections)
+            yield pd.DataFrame({"label": batch.label, "id": batch.id, "copies": batch.copies, "unit": unit, "keys": list(keys)})
 
     kind = classes.schema["label"].dataType.simpleString()
-    coded = materialize(classes.select("label", "id", "copies", "vector").mapInPandas(encoded, f"label {kind}, id long, copies long, code long, unit array<double>, keys array<long>"))
+    coded = materialize(classes.select("label", "id", "copies", "vector").mapInPandas(encoded, f"label {kind}, id long, copies long, unit array<double>, keys array<int>"))
     keyed = coded.select("label", "id", F.posexplode("keys").alias("table", "key"))
     bucket = ["label", "table", "key"]
     shared = keyed.groupBy(*bucket).agg(F.count("*").alias("size")).where("size > 1")
     # Large buckets are dealt out to blocks of bounded size.
     placed = keyed.join(shared, bucket).withColumn("blocks", F.ceil(F.col("size") / BLOCK_VECTORS)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     blocks = materialize(
-        placed.join(coded.select("id", "copies", "code", "unit"), "id")
+        placed.join(coded.select("id", "copies", "keys", "unit"), "id")
         .groupBy(*bucket, "blocks", "block")
-        .agg(*(F.collect_list(name).alias(f"{name}s") for name in ("id", "copies", "code", "unit")))
+        .agg(*(F.collect_list(name).alias(f"{name}_list") for name in ("id", "copies", "keys", "unit")))
     )
-    members = [f"{name}s" for name in ("id", "copies", "code", "unit")]
+    members = [f"{name}_list" for name in ("id", "copies", "keys", "unit")]
     left = blocks.withColumn("other", F.explode(F.sequence("block", F.col("blocks") - 1))).where("block < other")
     right = blocks.select(*bucket, F.col("block").alias("other"), *(F.col(name).alias(f"other_{name}") for name in members))
     pairs = left.join(right, [*bucket, "other"]).select("table", *members, *(f"other_{name}" for name in members))
@@ -153,7 +174,7 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = LEAST_COSINE, s
             out = []
             for row in batch.itertuples(index=False):
                 left, right = _block(*row[1:5]), None if row[5] is None else _block(*row[5:])
-                links, fresh = _links(left, right, row[0], masks, least)
+                links, fresh = _links(left, right, row[0], least)
                 if len(links):
                     other = right or left
                     out.append(_counts(left["ids"], links[:, 0], other["copies"][links[:, 1]] * fresh))
