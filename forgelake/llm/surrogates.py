@@ -34,7 +34,7 @@ PATTERNS = {
 }
 _ANY = "|".join(PATTERNS.values())
 # What a text must hold for any of the patterns to match; cheap to look for.
-_HINT = rf"\d{{2}}|[A-Za-z\d]{{16}}|(?=[\p{{Lu}}гк]){_TITLE} \p{{Lu}}"
+_HINT = rf"\d(?:\d|\.\d\.\d)|[A-Za-z\d]{{16}}|[-_][A-Za-z\d_-]{{16}}|(?=[\p{{Lu}}гκ]){_TITLE} \p{{Lu}}"
 
 # Sixteen syllables a script, one for each hexadecimal digit.
 SYLLABLES = {
