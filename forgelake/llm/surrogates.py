@@ -2,7 +2,7 @@
 
 Entities are found by pattern: e-mail and network addresses, telephone, card,
 account and social security numbers, access keys, and names after a form of
-address.  Each gets a replacement of the same kind, drawn from a keyed digest of
+address, with all other mentions of these names in the same document.  Each gets a replacement of the same kind, drawn from a keyed digest of
 its canonical form, so the same entity has the same surrogate in every document.
 Numbers keep their separators, names their gender and script, letters their
 case.  A check over all entities moves on those whose surrogate another entity
@@ -21,6 +21,8 @@ from ..session import materialize
 FEMALE = r"Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Mademoiselle|Signora|Госпожа|госпожа|Κυρία|κυρία"
 MALE = r"Mr|Herrn?|Señor|Sr|Monsieur|Signor|Господин|господин|Κύριος|κύριος"
 _TITLE = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.?"
+# A possessive 's and closing quotes aren't part of a name.
+_NAME = r"\p{Lu}(?:\p{L}|(?!['’][sS](?!\p{L}))['’-](?=\p{L}))+"
 
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._+-])[\p{L}\p{N}._+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -30,7 +32,7 @@ PATTERNS = {
     "card": r"(?<!\d)(?:\d{4}[ -]){3}\d{4}(?!\d)|(?<![\p{L}\d])\d{13,19}(?![\p{L}\d])",
     "account": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\d])",
     "key": r"(?<![\p{L}\d])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[A-Z\d]{16}|(?:sk|pk|ghp|gho|xox[abp])[-_][A-Za-z\d_-]{16,})(?![\p{L}\d])",
-    "name": rf"{_TITLE} \p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?",
+    "name": rf"{_TITLE} {_NAME}(?: {_NAME})?",
 }
 _ANY = "|".join(PATTERNS.values())
 # What a text must hold for any of the patterns to match; cheap to look for.
@@ -168,8 +170,28 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         attempt = F.coalesce(F.get(F.map_values(F.map_filter("__attempts", lambda k, _: k == F.concat_ws("\n", part["kind"], part["canonical"]))), F.lit(0)), F.lit(0))
         return _written(part["kind"], part["text"], _surrogate(part["kind"], part["canonical"], attempt, key))
 
-    written = F.transform(matches, lambda match: F.array_join(F.transform(_parts(match), replaced), " "))
+    def woven(between: Column, written: Column) -> Column:
+        return F.array_join(F.flatten(F.zip_with(between, written, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+
+    def renamed(passage: Column) -> Column:
+        """A passage with the document's own names replaced."""
+
+        def mention(word: Column) -> Column:
+            name = F.get(F.filter("__names", lambda name: name["canonical"] == F.lower(word)), F.lit(0))
+            part = F.struct(name["kind"].alias("kind"), name["canonical"].alias("canonical"), word.alias("text"))
+            return replaced(part)
+
+        return woven(F.split(passage, F.col("__mention")), F.transform(F.regexp_extract_all(passage, F.col("__mention"), F.lit(0)), mention))
+
+    # Each step is a column of its own, as the next one reads it at several places.
+    rows = docs.join(later, "doc_id", "left").withColumn("__parts", F.transform(matches, _parts))
+    names = F.filter(F.flatten("__parts"), lambda part: part["kind"].startswith("name"))
+    rows = rows.withColumn("__names", F.array_distinct(F.transform(names, lambda part: F.struct(part["kind"].alias("kind"), part["canonical"].alias("canonical")))))
+    # In descending order a longer name comes before one that it starts with.
+    either = F.array_join(F.sort_array(F.array_distinct(F.col("__names.canonical")), asc=False), "|")
+    rows = rows.withColumn("__mention", F.when(F.size("__names") > 0, F.concat(F.lit(r"(?<!\p{L})(?=\p{Lu})(?iu:"), either, F.lit(r")(?!\p{L})"))))
     between = F.split(text, _ANY)
-    whole = F.array_join(F.flatten(F.zip_with(between, written, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    changed = F.when(hinted, whole).otherwise(text)
-    return docs.join(later, "doc_id", "left").withColumn("text", changed).select(*docs.columns)
+    between = F.when(F.col("__mention").isNull(), between).otherwise(F.transform(between, renamed))
+    written = F.transform("__parts", lambda parts: F.array_join(F.transform(parts, replaced), " "))
+    changed = F.when(F.size("__parts") > 0, woven(between, written)).otherwise(text)
+    return rows.withColumn("text", changed).select(*docs.columns)
