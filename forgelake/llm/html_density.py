@@ -35,6 +35,9 @@ MARKS = frozenset(
     "header menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies reply respond "
     "search share sharing sidebar social sponsor sponsored subscribe toolbar widget contentinfo complementary".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that bound an article.
+BOUNDS = frozenset(("article", "main"))
 # An opening tag that ends an open paragraph or item of the same list.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = frozenset("ul ol dl table article section main div body html blockquote".split())
@@ -46,6 +49,7 @@ class Node:
     tag: str
     parent: Node | None = None
     hidden: bool = False
+    bounded: bool = False
     parts: list[Node | str] = field(default_factory=list)
     chars: int = 0
     linked: int = 0
@@ -55,6 +59,16 @@ class Node:
     score: float = 0.0
 
 
+def _marked(tag: str, named: dict[str, str | None], bounded: bool) -> bool:
+    """Whether class, id or role tell that an element isn't part of the article.
+
+    Ids of headings, and of sections by their headings, name a subject.  So
+    inside an article's own element only whole names count, not words of them.
+    """
+    names = " ".join(named.get(name) or "" for name in ("class", "role", *(() if tag in HEADINGS else ("id",)))).lower()
+    return not MARKS.isdisjoint(names.split() if bounded else _WORD.findall(names))
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -80,14 +94,14 @@ class _TreeBuilder(HTMLParser):
                 node = node.parent
             if node.tag in CLOSES[tag]:
                 self._close(node)
-        marks = {word for name, value in attrs if name in ("class", "id", "role") and value for word in _WORD.findall(value.lower())}
         named = dict(attrs)
         hidden = self.at.hidden or tag in LEFT_OUT or "hidden" in named or named.get("aria-hidden") == "true"
-        if tag in ("article", "main") and not (self.at.hidden or "hidden" in named):
+        if tag in BOUNDS and not (self.at.hidden or "hidden" in named):
+            marks = {word for name in ("class", "id", "role") for word in _WORD.findall((named.get(name) or "").lower())}
             hidden = bool({"comment", "comments", "reply"} & marks)
         elif tag not in ("body", "h1"):
-            hidden = hidden or bool(MARKS & marks)
-        node = Node(tag, self.at, hidden)
+            hidden = hidden or _marked(tag, named, self.at.bounded)
+        node = Node(tag, self.at, hidden, self.at.bounded or tag in BOUNDS)
         self.at.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
