@@ -152,14 +152,14 @@ def _measure(nodes: list[Node]) -> None:
 
 
 def _content(nodes: list[Node]) -> tuple[Node, float]:
-    """The node of the highest score, and the lowest density from the body to it."""
+    """The node of the content, and the density below which its link lists are left out."""
     best = max((node for node in nodes if not node.hidden), key=lambda node: node.score)
     # An article's own element bounds its content, whatever part is densest.
     node: Node | None = best
     while node:
-        if node.tag in ("article", "main"):
-            best = node
-            break
+        if node.tag in BOUNDS:
+            # Sources and other links are part of the article.
+            return node, 0.0
         node = node.parent
     threshold, node = best.density, best.parent
     while node:
