@@ -17,6 +17,8 @@ WINDOW_GRAMS = 8
 # In scripts written without spaces, each character counts as a word.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
 UNSPACED_WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
+# All of them lie above U+0E00, which is quicker to tell than the script.
+_HOLDS_UNSPACED = rf"(?=[\x{{E00}}-\x{{10FFFF}}])[{_UNSPACED}]"
 
 # Kept values hold 40 bits of hash above 24 bits that fall with the position,
 # so the smallest value is the smallest hash, rightmost first.
@@ -33,8 +35,8 @@ def add_fingerprint(rows: DataFrame, text: str, name: str, gram: int = GRAM_WORD
     lower = F.lower(F.trim(F.coalesce(F.col(text), F.lit("")), F.lit(" \t\n\v\f\r")))
     found = (
         F.when(lower == "", F.array().cast("array<string>"))
-        # Scripts written without spaces take three bytes a character.
-        .when(F.octet_length(lower) > 2 * F.length(lower), F.regexp_extract_all(lower, F.lit(UNSPACED_WORD), F.lit(0)))
+        # Texts of one byte a character needn't be searched.
+        .when((F.octet_length(lower) > F.length(lower)) & lower.rlike(_HOLDS_UNSPACED), F.regexp_extract_all(lower, F.lit(UNSPACED_WORD), F.lit(0)))
         .otherwise(F.split(lower, r"\s+"))
     )
     # Each step is a column of its own, as the next one reads it at several places.
