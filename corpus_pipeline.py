@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.llm import packing, quality, queries, simhash, surrogates
-from forgelake.session import checkpoint_dir, configure
+from forgelake.session import checkpoint_dir, configure, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -23,9 +23,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document, that of the smallest id, of each group of near-duplicates.
+
+    Ids may be NULL or repeated, so rows are told apart by a number of their own;
+    a group has a NULL id only if all its ids are.
+    """
+    # Written, so that every later read finds the same numbers.
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(F.min_by("__row", order).alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
