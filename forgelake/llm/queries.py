@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, embedding_dedup, html_density, katz, packing, quality, simhash, surrogates
+from . import byte_bpe, embedding_dedup, html_density, katz, packing, quality, ranked_search, simhash, surrogates, toxicity
 
 # Stands in for the secret of a deployment.
 SURROGATE_KEY = "surrogates-1"
@@ -81,3 +81,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every vector."""
     return embedding_dedup.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    held_out = in_fold(F.col("doc_id"), 3, 1)
+    model = toxicity.train_toxicity(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC).cast("int"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
