@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import schemas
 from .operators import checks, extract, history, incremental, reports
-from .plans import backfill, daily, refresh
+from .plans import backfill, clean, daily, refresh
 from .session import configure, materialize
 from .sources import fetch, staging
 from .sources.tables import FrameStore, Tables, table_path, work_folder
-from .streaming import activity
+from .streaming import activity, staged
 from .streaming import refresh as refresh_stream
 
 
@@ -479,9 +480,25 @@ def stage_commits_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drain_staged_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid staged commits not stored yet (latest staging wins)."""
+    """Staged commits drained into the stored ones as a stream: the rows added (latest staging wins)."""
     t = _tables(spark, data_dir)
-    return incremental.drain_rows(t.staged_commits, t.commits)
+    store, work = FrameStore(t), work_folder(spark, "drain")
+    staged.run_drain(_staged_commits(spark, data_dir), store, f"{work}/commits", f"{work}/quarantine")
+    return store.appended_rows("commits")
+
+
+def _staged_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.parquet_stream(spark, table_path(data_dir, "staged_commits"), schemas.STAGED_COMMITS)
+
+
+def drain_staged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched accounts staged as CSV, drained before the staged commits: the accounts added."""
+    t = _tables(spark, data_dir)
+    store, work = FrameStore(t), work_folder(spark, "drain")
+    staging.stage_accounts(extract.account_fetches(t.api_responses), f"{work}/staging")
+    accounts = staged.stream_staged_accounts(spark, f"{work}/staging")
+    staged.run_hourly_drain(accounts, _staged_commits(spark, data_dir), store, work)
+    return store.appended_rows("accounts")
 
 
 # Streams: each runs until the input available now is processed.
@@ -518,7 +535,12 @@ def refresh_on_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the six daily reports, publish them as views, and count their rows."""
-    return daily.run_daily_reports(_tables(spark, data_dir))
+    return daily.run_daily_reports(_tables(spark, data_dir), work_folder(spark, "daily-reports"))
+
+
+def publish_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish copies of the tables whose keys and references hold, and count what was left out."""
+    return clean.publish_clean_tables(_tables(spark, data_dir), work_folder(spark, "clean-tables"))
 
 
 def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from ..functions.columns import (
 )
 from ..functions.html import listing_rows
 from ..session import ship_package
-from ..sources.responses import PAGED_ENDPOINTS, classify, endpoint, latest_page_items, latest_rows
+from ..sources.responses import PAGED_ENDPOINTS, classify, endpoint, latest_page_items, latest_rows, ok_object
 from .rows import latest_per_key
 
 PAGED = tuple(PAGED_ENDPOINTS)
@@ -96,6 +96,13 @@ def extract_accounts(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accounts, failed
 
 
+def account_fetches(responses: DataFrame) -> DataFrame:
+    """The account row of every successful ``/users/{login}`` fetch, older ones too, with ``fetched_at``."""
+    parsed = endpoint(responses, "user").where(ok_object()).select("fetched_at", F.from_json("body", schemas.ACCOUNT_ITEM).alias("b"))
+    found = F.col("b.id").isNotNull() & F.col("b.login").isNotNull()
+    return parsed.where(found).select("fetched_at", *[_account_field(c, found) for c in ACCOUNT_COLUMNS])
+
+
 def extract_licenses(responses: DataFrame) -> DataFrame:
     """License rows from ``/licenses/{key}`` objects; one per key, latest fetch winning."""
     parsed = _parsed_objects(endpoint(responses, "license"), ["url"], schemas.LICENSE_ITEM)

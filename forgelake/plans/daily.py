@@ -1,21 +1,17 @@
 """The daily report run: rebuild the six reports and publish them.
 
 All six read the same ``Tables`` snapshot (file listings are fixed when a
-table is first read), so they agree with each other.  Each report is
-computed once, cut from its lineage, and published under its name as a
-temporary view, replacing the previous run's view; optionally it is also
-written to ``<output_dir>/<report>`` with overwrite.
+table is first read), so they agree with each other.  Each report is written
+once, to a new folder of its run.  When all are there, the views under their
+names turn to them, in every session that uses the catalog.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..operators import reports
-from ..session import materialize
+from ..sources.publishing import publish_views
 
 
 def build_reports(tables) -> dict[str, DataFrame]:
@@ -34,20 +30,16 @@ def build_reports(tables) -> dict[str, DataFrame]:
     }
 
 
-def publish_reports(built: dict[str, DataFrame], output_dir: str | None = None) -> DataFrame:
-    """Publish each report (temporary view, and files when ``output_dir`` is given); row counts per report."""
-    counts = []
-    for name, df in built.items():
-        done = materialize(df)
-        done.createOrReplaceTempView(name)
-        if output_dir:
-            done.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{name}")
-        counts.append(done.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("report"), "row_count"
-        ))
-    return reduce(DataFrame.unionByName, counts)
+def publish_reports(built: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write each report below the new ``folder``, publish all of them, and count their rows."""
+    for name, report in built.items():
+        report.write.parquet(f"{folder}/{name}")
+    spark = report.sparkSession
+    publish_views(spark, {name: f"{folder}/{name}" for name in built})
+    counts = [(name, spark.read.parquet(f"{folder}/{name}").count()) for name in built]
+    return spark.createDataFrame(counts, "report string, row_count long")
 
 
-def run_daily_reports(tables, output_dir: str | None = None) -> DataFrame:
+def run_daily_reports(tables, folder: str) -> DataFrame:
     """Rebuild and publish the daily reports; one row per report with its row count."""
-    return publish_reports(build_reports(tables), output_dir)
+    return publish_reports(build_reports(tables), folder)

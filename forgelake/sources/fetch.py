@@ -175,6 +175,14 @@ class _Budget:
         self.next = max(now, self.next) + self.gap
 
 
+def _ask(get: Transport, url: str) -> tuple:
+    """Status and body of an answer; both None if the network failed or timed out."""
+    try:
+        return get(url)
+    except OSError:
+        return None, None
+
+
 def _items(body) -> int | None:
     try:
         parsed = json.loads(body)
@@ -197,7 +205,7 @@ def _page_fetcher(get: Transport, base_url: str, page_size: int, max_pages: int
                 while max_pages is None or page <= max_pages:
                     url = f"{base_url.rstrip('/')}{path}?per_page={page_size}&page={page}"
                     budget.wait()
-                    status, body = get(url)
+                    status, body = _ask(get, url)
                     out.append((parent, url, page, status, body, dt.datetime.now(dt.timezone.utc)))
                     if status != 200 or _items(body) != page_size:
                         break
@@ -233,7 +241,7 @@ def _object_fetcher(get: Transport, base_url: str, per_task_hourly: float):
             for parent, path in zip(batch["parent_id"], batch["path"]):
                 url = f"{base_url.rstrip('/')}{path}"
                 budget.wait()
-                status, body = get(url)
+                status, body = _ask(get, url)
                 out.append((parent, url, 1, status, body, dt.datetime.now(dt.timezone.utc)))
             yield pd.DataFrame(out, columns=["parent_id", "url", "page", "status", "body", "fetched_at"])
 
@@ -246,3 +254,19 @@ def fetch_objects(requests: DataFrame, get: Transport, base_url: str, tasks: int
     distinct = requests.select("parent_id", "path").dropDuplicates(["path"]).repartition(tasks, "path")
     ship_package(distinct.sparkSession)
     return distinct.mapInPandas(_object_fetcher(get, base_url, requests_per_hour / max(tasks, 1)), RESPONSE_SCHEMA)
+
+
+def fetch_urls(requests: DataFrame, get: Transport, tasks: int = 4, requests_per_hour: float = 5000) -> DataFrame:
+    """(url, status, body) for each ``url``; a request without an answer has a NULL status."""
+    import pandas as pd
+
+    def run(batches):
+        budget = _Budget(requests_per_hour / max(tasks, 1))
+        for batch in batches:
+            for url in batch["url"]:
+                budget.wait()
+                status, body = _ask(get, url)
+                yield pd.DataFrame({"url": [url], "status": pd.array([status], dtype="Int32"), "body": [body]})
+
+    ship_package(requests.sparkSession)
+    return requests.select("url").repartition(tasks, "url").mapInPandas(run, "url STRING, status INT, body STRING")

@@ -9,13 +9,15 @@ dry runs that return what a load would write without touching the tables.
 
 from __future__ import annotations
 
+import time
 import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from .. import schemas
 from ..session import checkpoint_dir, materialize
+from .markers import add_entry, last_entry
 
 ALL_TABLES = (
     "accounts", "org_members", "licenses", "repositories", "commits", "repo_tags",
@@ -93,7 +95,7 @@ class TableStore:
         raise NotImplementedError
 
     def claim(self, run_id: str) -> None:
-        """Record that run ``run_id`` is under way; raise ``RunClaimed`` if it already was.
+        """Record that run ``run_id`` is under way; raise ``RunClaimed`` if it already is or is done.
 
         Scheduled jobs claim their run (say, the hour they refresh) before the
         first write, so a second, overlapping run of the same slot stops
@@ -101,12 +103,16 @@ class TableStore:
         """
         raise NotImplementedError
 
+    def settle(self, run_id: str, done: bool) -> None:
+        """End a claim: a run that is done can't be claimed again, one that failed can."""
+        raise NotImplementedError
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
 
 class RunClaimed(RuntimeError):
-    """Another run with the same id has already started."""
+    """Another run with the same id is under way or done."""
 
 
 class FrameStore(TableStore):
@@ -142,6 +148,10 @@ class FrameStore(TableStore):
             raise RunClaimed(run_id)
         self._runs.add(run_id)
 
+    def settle(self, run_id: str, done: bool) -> None:
+        if not done:
+            self._runs.discard(run_id)
+
     def appended_rows(self, name: str) -> DataFrame:
         """Every row appended to ``name`` so far (empty if none)."""
         frames = self.appended.get(name, [])
@@ -159,25 +169,23 @@ class ParquetStore(TableStore):
     An append adds a uniquely named part folder below the table's current
     folder, so a failed write leaves no visible rows (Spark's commit
     protocol) and readers never see part of an append.  A replacement
-    writes a new version folder and then a one-row pointer naming it, which
-    every later reader follows; older versions stay for readers still on
-    them.  Run claims are folders below ``_runs``, written with
-    ``errorifexists`` so a second claim of the same id fails.
+    writes a new version folder and then a pointer of the next number to it.
+    Readers follow the highest complete pointer, so a replacement that stops
+    halfway changes nothing; older versions stay for readers still on them.
+    Run claims are numbered likewise below ``_runs`` (see ``markers``), and a
+    claim left by a run that died ends after ``claim_hours``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, claim_hours: float = 6):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.claim_hours = claim_hours
 
-    def _pointer(self, name: str) -> str:
+    def _pointers(self, name: str) -> str:
         return f"{self.root}/_current/{name}"
 
     def _location(self, name: str) -> str:
-        try:
-            row = self.spark.read.parquet(self._pointer(name)).first()
-        except AnalysisException:
-            row = None
-        return row["location"] if row else f"{self.root}/{name}"
+        return last_entry(self.spark, self._pointers(name))[1] or f"{self.root}/{name}"
 
     def create(self, names=tuple(schemas.STORED_TABLES)) -> None:
         """Create the named tables empty, leaving existing ones untouched."""
@@ -197,15 +205,22 @@ class ParquetStore(TableStore):
     def replace(self, name: str, rows: DataFrame) -> None:
         location = f"{self.root}/{name}-v{uuid.uuid4().hex}"
         conform(rows, name).write.mode("errorifexists").parquet(f"{location}/part-base")
-        pointer = self.spark.createDataFrame([(location,)], "location string")
-        pointer.coalesce(1).write.mode("overwrite").parquet(self._pointer(name))
+        number = last_entry(self.spark, self._pointers(name))[0] + 1
+        while not add_entry(self.spark, self._pointers(name), number, location):
+            number += 1
 
     def claim(self, run_id: str) -> None:
-        marker = self.spark.createDataFrame([(run_id,)], "run_id string").coalesce(1)
-        try:
-            marker.write.mode("errorifexists").parquet(f"{self.root}/_runs/{run_id}")
-        except AnalysisException as error:
-            raise RunClaimed(run_id) from error
+        folder = f"{self.root}/_runs/{run_id}"
+        number, state = last_entry(self.spark, folder)
+        if state == "done" or (state.startswith("until ") and time.time() < float(state.split()[1])):
+            raise RunClaimed(run_id)
+        until = time.time() + 3600 * self.claim_hours
+        if not add_entry(self.spark, folder, number + 1, f"until {until:.0f}"):
+            raise RunClaimed(run_id)
+
+    def settle(self, run_id: str, done: bool) -> None:
+        folder = f"{self.root}/_runs/{run_id}"
+        add_entry(self.spark, folder, last_entry(self.spark, folder)[0] + 1, "done" if done else "failed")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

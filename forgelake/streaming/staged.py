@@ -1,11 +1,11 @@
-"""Draining the commit staging area with Structured Streaming.
-
-Staged files are immutable CSV files; the file stream reads each new file
-once, and the checkpoint records which files are done, so a
-stopped drain resumes without losing or repeating rows.  Every micro-batch
-quarantines invalid rows (with their file name) and appends the valid,
-unseen commits; both writes are idempotent, so a replayed batch adds
-nothing.
+"""Draining the staging area with Structured Streaming.
+
+Staged files are immutable; the file stream reads each new file once, and
+the checkpoint records which files are done, so a stopped drain resumes
+without losing or repeating rows.  Every micro-batch appends only rows that
+are not stored yet, so a replayed batch adds nothing.  Commits that can't be
+loaded go to a quarantine with their file name.  Accounts are drained before
+the commits that refer to them, each with a checkpoint of its own.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..operators.incremental import drain_rows, malformed_staged_commits
-from ..sources.staging import STAGED_CSV
+from ..operators.rows import new_rows
+from ..sources.staging import STAGED_CSV, unmarked
 from ..sources.tables import TableStore
 
 # Staged files hold the commits columns by position, all read as text.
@@ -25,13 +26,11 @@ STAGED_TEXT = T.StructType([T.StructField(f.name, T.StringType()) for f in schem
 
 def stream_staged_files(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Staged CSV files as a stream of text rows with ``file_name`` and ``staged_at``."""
-    options = dict(STAGED_CSV)
-    options.pop("nullValue")
     stream = (
-        spark.readStream.options(**options).option("multiLine", "true")
+        spark.readStream.options(**STAGED_CSV).option("multiLine", "true")
         .schema(STAGED_TEXT).csv(staging_dir)
     )
-    return stream.select(
+    return unmarked(stream, STAGED_TEXT).select(
         "*",
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("staged_at"),
@@ -49,16 +48,45 @@ def drain_batch(store: TableStore, quarantine_dir: str):
     return handle
 
 
-def run_drain(spark: SparkSession, staging_dir: str, store: TableStore, checkpoint: str, quarantine_dir: str) -> None:
-    """Load everything staged so far into ``commits``, then stop.
+def run_drain(staged: DataFrame, store: TableStore, checkpoint: str, quarantine_dir: str) -> None:
+    """Load everything in the stream ``staged`` so far into ``commits``, then stop.
 
     All new files form one micro-batch, so of a commit staged several times the
     latest copy is kept.
     """
-    query = (
-        stream_staged_files(spark, staging_dir)
-        .writeStream.foreachBatch(drain_batch(store, quarantine_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+    _drain(staged, drain_batch(store, quarantine_dir), checkpoint)
+
+
+def _drain(staged: DataFrame, handle, checkpoint: str) -> None:
+    query = staged.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+
+
+def stream_staged_accounts(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Staged account files as a stream of typed rows, with the ``fetch`` they were staged for."""
+    reader = spark.readStream.options(**STAGED_CSV).option("multiLine", "true").option("recursiveFileLookup", "true")
+    rows = unmarked(reader.schema(schemas.ACCOUNTS).csv(staging_dir), schemas.ACCOUNTS)
+    return rows.select("*", F.regexp_extract("_metadata.file_path", r"staged-[^/]+/fetch[^/]+", 0).alias("fetch"))
+
+
+def new_accounts(staged: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Staged accounts that aren't stored: the latest fetch of each, of equally late ones the row that sorts first."""
+    columns = [f.name for f in schemas.ACCOUNTS.fields]
+    first = staged.groupBy("id", "fetch").agg(F.min(F.struct(*columns)).alias("row"))
+    latest = first.groupBy("id").agg(F.max_by("row", "fetch").alias("row")).select("row.*")
+    return new_rows(latest, accounts, "id")
+
+
+def run_drain_accounts(staged: DataFrame, store: TableStore, checkpoint: str) -> None:
+    """Load the accounts in the stream ``staged`` so far that aren't stored yet, then stop."""
+    _drain(staged, lambda batch, _: store.append("accounts", new_accounts(batch, store["accounts"])), checkpoint)
+
+
+def run_hourly_drain(accounts: DataFrame, commits: DataFrame, store: TableStore, work_dir: str) -> None:
+    """Drain the staged accounts, and only then the commits that refer to them.
+
+    Progress and the quarantine lie below ``work_dir``.  A run that was stopped,
+    also between the two, is simply started again.
+    """
+    run_drain_accounts(accounts, store, f"{work_dir}/accounts")
+    run_drain(commits, store, f"{work_dir}/commits", f"{work_dir}/quarantine")

@@ -106,10 +106,10 @@ def test_drain_stream_loads_staged_files_once(spark, tables):
     stage_rows(text.subtract(text.limit(200)), area, staged.STAGED_TEXT)
     store = FrameStore(tables)
     work = work_folder(spark, "drain-work")
-    staged.run_drain(spark, area + "/*", store, f"{work}/cp", f"{work}/quarantine")
+    staged.run_drain(staged.stream_staged_files(spark, area + "/*"), store, f"{work}/cp", f"{work}/quarantine")
     added = store.appended_rows("commits")
     assert added.groupBy("repository_id", "sha").count().filter("count > 1").count() == 0
-    staged.run_drain(spark, area + "/*", store, f"{work}/cp", f"{work}/quarantine")
+    staged.run_drain(staged.stream_staged_files(spark, area + "/*"), store, f"{work}/cp", f"{work}/quarantine")
     assert store.appended_rows("commits").count() == added.count()
     valid = incremental.staged_commit_rows(staged_rows).select("repository_id", "sha").distinct()
     stored = tables.commits.select("repository_id", "sha").distinct()
