@@ -2,8 +2,10 @@
 
 Entities are found by pattern: e-mail and network addresses, telephone, card,
 account and social security numbers, access keys, and names after a form of
-address, with all other mentions of these names in the same document.  Each gets a replacement of the same kind, drawn from a keyed digest of
-its canonical form, so the same entity has the same surrogate in every document.
+address, with all other mentions of these names in the same document.  Each gets
+a replacement of the same kind, drawn from a keyed digest of its canonical form,
+so the same entity has the same surrogate in every document.  Titles and single
+initials stay.
 Numbers keep their separators, names their gender and script, letters their
 case.  A check over all entities moves on those whose surrogate another entity
 has, or that is itself an entity of the corpus, until all are distinct.
@@ -20,23 +22,33 @@ from ..session import materialize
 
 FEMALE = r"Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Mademoiselle|Signora|Госпожа|госпожа|Κυρία|κυρία"
 MALE = r"Mr|Herrn?|Señor|Sr|Monsieur|Signor|Господин|господин|Κύριος|κύριος"
-_TITLE = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.?"
-# A possessive 's and closing quotes aren't part of a name.
-_NAME = r"\p{Lu}(?:\p{L}|(?!['’][sS](?!\p{L}))['’-](?=\p{L}))+"
+# Titles that tell no gender; they may also follow a form of address.
+ACADEMIC = r"Dr|Prof|Professor|Professorin|Doctor|Docteur|Doctora?|Dottore|Dottoressa|Доктор|Профессор"
+_TITLE = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE}|{ACADEMIC})(?!\p{{L}})\.?"
+_INITIALS = r"(?:-?\p{Lu}\. ?)*+"
+# A possessive 's and closing quotes aren't part of a name.  Repeats are possessive
+# (++), as others take a stack frame for each letter.
+_NAME = r"\p{Lu}(?:\p{L}|(?!['’][sS](?!\p{L}))['’-](?=\p{L}))++"
+# A title at the end of a line belongs to the name that starts the next one.
+_GAP = r"(?: |\r?\n)"
 
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._+-])[\p{L}\p{N}._+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![\p{L}\p{N}._+-])[\p{L}\p{N}._+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
+    "address6": r"(?<![\p{L}\d:])(?=[a-fA-F:]*\d)(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}|(?:[\da-fA-F]{1,4}:){1,6}(?::[\da-fA-F]{1,4}){1,6})(?![\p{L}\d:])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "security": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\p{L}\d])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
+    "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\p{L}\d])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)|(?<![\p{L}\d.,+-])0\d{1,4}[ /-]\d{5,8}(?!\d)",
     "card": r"(?<!\d)(?:\d{4}[ -]){3}\d{4}(?!\d)|(?<![\p{L}\d])\d{13,19}(?![\p{L}\d])",
     "account": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\d])",
     "key": r"(?<![\p{L}\d])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[A-Z\d]{16}|(?:sk|pk|ghp|gho|xox[abp])[-_][A-Za-z\d_-]{16,})(?![\p{L}\d])",
-    "name": rf"{_TITLE} {_NAME}(?: {_NAME})?",
+    "name": rf"{_TITLE}(?:{_GAP}{_TITLE})*+{_GAP}{_INITIALS}{_NAME}(?: {_INITIALS}{_NAME}){{0,3}}",
 }
 _ANY = "|".join(PATTERNS.values())
 # What a text must hold for any of the patterns to match; cheap to look for.
-_HINT = rf"\d(?:\d|\.\d\.\d)|[A-Za-z\d]{{16}}|[-_][A-Za-z\d_-]{{16}}|(?=[\p{{Lu}}гκ]){_TITLE} \p{{Lu}}"
+_HINT = rf"\d(?:\d|\.\d\.\d)|::|:[\da-fA-F]{{1,4}}:|[A-Za-z\d]{{16}}|[-_][A-Za-z\d_-]{{16}}|(?=[\p{{Lu}}гκ]){_TITLE}{_GAP}\p{{Lu}}"
+
+# Verbs that are also names: before these words they open a question.
+_QUESTION = r"(?-iu:(?:Will|May) (?:I|you|he|she|it|we|they|the|this|that|there)(?!\p{L}))"
 
 # Sixteen syllables a script, one for each hexadecimal digit.
 SYLLABLES = {
@@ -52,19 +64,21 @@ def _digits(text: Column) -> Column:
 
 
 def _parts(match: Column) -> Column:
-    """The entities of one match: (kind, canonical form, text); a form of
-    address is a part of no kind, and each word of a name is one of its own."""
+    """The entities of one match: (kind, canonical form, text).  Each word of a
+    name is one of its own; titles, initials and white space are parts of no kind."""
 
     def part(kind: Column, canonical: Column, text: Column) -> Column:
         return F.struct(kind.alias("kind"), canonical.alias("canonical"), text.alias("text"))
 
-    def word(text: Column, at: Column) -> Column:
+    def word(text: Column) -> Column:
         script = F.when(text.rlike(r"\p{IsCyrillic}"), "cyrillic").when(text.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
-        gender = F.when(match.rlike(rf"^(?:{FEMALE})\.? "), "f").otherwise("m")
-        return F.when(at == 0, part(F.lit(None).cast("string"), text, text)).otherwise(part(F.concat_ws("-", F.lit("name"), script, gender), F.lower(text), text))
+        gender = F.when(match.rlike(rf"^(?:{FEMALE})\.?\s"), "f").otherwise("m")
+        other = text.rlike(rf"^(?:\s+|{_TITLE}|(?:-?\p{{Lu}}\.)+)$")
+        return F.when(other, part(F.lit(None).cast("string"), text, text)).otherwise(part(F.concat_ws("-", F.lit("name"), script, gender), F.lower(text), text))
 
     single = {
         "email": F.lower(match),
+        "address6": F.lower(match),
         "address": match,
         "security": _digits(match),
         "phone": F.right(_digits(match), F.lit(10)),
@@ -72,7 +86,7 @@ def _parts(match: Column) -> Column:
         "account": F.replace(match, F.lit(" ")),
         "key": F.lower(match),
     }
-    found = F.transform(F.split(match, " "), word)
+    found = F.transform(F.regexp_extract_all(match, F.lit(r"\s+|(?:-?\p{Lu}\.)+|\S+"), F.lit(0)), word)
     for kind, canonical in reversed(single.items()):
         found = F.when(match.rlike(f"^(?:{PATTERNS[kind]})$"), F.array(part(F.lit(kind), canonical, match))).otherwise(found)
     return found
@@ -98,6 +112,8 @@ def _surrogate(kind: Column, canonical: Column, attempt: Column, key: str) -> Co
         named.append((f"name-{script}-{gender}", F.concat(F.array_join(spelled, ""), F.lit(ending))))
     forms = [
         ("email", F.concat(F.translate(F.substring(digest, 1, 14), "0123456789", "ghijklmnop"), F.lit("@example.com"))),
+        # Under the prefix that is set aside for examples.
+        ("address6", F.concat_ws(":", F.lit("2001:db8"), *(F.substring(digest, at, 4) for at in range(1, 25, 4)))),
         ("address", F.concat_ws(".", *(octet(at) for at in (1, 5, 9, 13)))),
         ("key", F.concat(prefix, F.substr(long, F.lit(1), rest))),
         ("account", F.concat(prefix, F.substr(numbers, F.lit(1), rest))),
@@ -153,7 +169,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in column text replaced by surrogates.
 
     All columns and rows stay; NULL texts stay NULL and texts without personal
-    data stay as they are.  ``key`` is a secret: whoever has it can tell which
+    data stay as they are.  Documents with a NULL doc_id are one in the eyes of the
+    check that keeps surrogates distinct.  ``key`` is a secret: whoever has it can tell which
     surrogate an entity has, but nobody can turn a surrogate back.
     """
     text = F.col("text")
@@ -164,7 +181,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     settled = settle_attempts(found.select("kind", "canonical").distinct(), key)
     # Nearly all surrogates are first attempts; only the others have to be looked up.
     later = found.join(settled.where("attempt > 0"), ["kind", "canonical"])
-    later = later.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws("\n", "kind", "canonical"), "attempt"))).alias("__attempts"))
+    later = later.groupBy(F.col("doc_id").alias("__doc")).agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws("\n", "kind", "canonical"), "attempt"))).alias("__attempts"))
 
     def replaced(part: Column) -> Column:
         attempt = F.coalesce(F.get(F.map_values(F.map_filter("__attempts", lambda k, _: k == F.concat_ws("\n", part["kind"], part["canonical"]))), F.lit(0)), F.lit(0))
@@ -184,14 +201,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         return woven(F.split(passage, F.col("__mention")), F.transform(F.regexp_extract_all(passage, F.col("__mention"), F.lit(0)), mention))
 
     # Each step is a column of its own, as the next one reads it at several places.
-    rows = docs.join(later, "doc_id", "left").withColumn("__parts", F.transform(matches, _parts))
+    rows = docs.join(later, F.col("doc_id").eqNullSafe(F.col("__doc")), "left").withColumn("__parts", F.transform(matches, _parts))
     names = F.filter(F.flatten("__parts"), lambda part: part["kind"].startswith("name"))
     rows = rows.withColumn("__names", F.array_distinct(F.transform(names, lambda part: F.struct(part["kind"].alias("kind"), part["canonical"].alias("canonical")))))
     # In descending order a longer name comes before one that it starts with.
     either = F.array_join(F.sort_array(F.array_distinct(F.col("__names.canonical")), asc=False), "|")
-    rows = rows.withColumn("__mention", F.when(F.size("__names") > 0, F.concat(F.lit(r"(?<!\p{L})(?=\p{Lu})(?iu:"), either, F.lit(r")(?!\p{L})"))))
+    rows = rows.withColumn("__mention", F.when(F.size("__names") > 0, F.concat(F.lit(rf"(?<!\p{{L}})(?=\p{{Lu}})(?!{_QUESTION})(?iu:"), either, F.lit(r")(?!\p{L})"))))
     between = F.split(text, _ANY)
     between = F.when(F.col("__mention").isNull(), between).otherwise(F.transform(between, renamed))
-    written = F.transform("__parts", lambda parts: F.array_join(F.transform(parts, replaced), " "))
+    written = F.transform("__parts", lambda parts: F.array_join(F.transform(parts, replaced), ""))
     changed = F.when(F.size("__parts") > 0, woven(between, written)).otherwise(text)
     return rows.withColumn("text", changed).select(*docs.columns)
