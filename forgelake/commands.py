@@ -239,6 +239,12 @@ def pending_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.pending_seeds(t.seed_orgs, t.accounts)
 
 
+def lookup_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored account for each seed that is an account's display name."""
+    t = _tables(spark, data_dir)
+    return incremental.lookup_accounts(t.seed_orgs, t.accounts)
+
+
 def organization_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organization accounts among the stored accounts."""
     return incremental.organization_accounts(_tables(spark, data_dir).accounts)
@@ -355,55 +361,66 @@ def approx_repository_contributors(spark: SparkSession, data_dir: str) -> DataFr
 
 def rebuild_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repository contributors table recomputed from stored commits."""
-    return reports.contributions(_tables(spark, data_dir).commits)
+    return backfill.run_rebuild_contributors(FrameStore(_tables(spark, data_dir)))
 
 
-# Loads, as dry runs: each returns the rows it would append.
+# Loads, as dry runs: every step of a load happens in a store that keeps the
+# appended rows apart from the tables.  Each job returns the rows it appended.
 
 def ingest_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles of tracked organizations not stored yet."""
     t = _tables(spark, data_dir)
-    rows, _ = backfill.plan_organizations(t.seed_orgs, t.accounts, t.api_responses)
-    return rows
+    store = FrameStore(t)
+    backfill.run_organizations(store, t.seed_orgs, t.api_responses)
+    return store.appended_rows("accounts")
 
 
 def ingest_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses of the license index not stored yet."""
     t = _tables(spark, data_dir)
-    return backfill.plan_licenses(t.licenses, t.api_responses)
+    store = FrameStore(t)
+    backfill.run_licenses(store, t.api_responses)
+    return store.appended_rows("licenses")
 
 
 def ingest_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Memberships of tracked organizations that have no stored members."""
+    """Memberships of tracked organizations that have no stored members, after the members' accounts."""
     t = _tables(spark, data_dir)
-    memberships, _ = backfill.plan_members(t.seed_orgs, t.accounts, t.org_members, t.api_responses)
-    return memberships
+    store = FrameStore(t)
+    backfill.run_members(store, t.seed_orgs, t.api_responses)
+    return store.appended_rows("org_members")
 
 
 def ingest_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repositories of organizations that have none stored."""
+    """Repositories of organizations that have none stored, after their licenses."""
     t = _tables(spark, data_dir)
-    rows, _ = backfill.plan_repositories(t.accounts, t.repositories, t.licenses, t.api_responses)
-    return rows
+    store = FrameStore(t)
+    backfill.run_repositories(store, t.api_responses)
+    return store.appended_rows("repositories")
 
 
 def ingest_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Languages of owned repositories that have none stored."""
     t = _tables(spark, data_dir)
-    return backfill.plan_languages(t.accounts, t.repositories, t.repo_languages, t.api_responses)
+    store = FrameStore(t)
+    backfill.run_languages(store, t.api_responses)
+    return store.appended_rows("repo_languages")
 
 
 def ingest_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full commit history of owned repositories without commits."""
+    """Full commit history of owned repositories without commits, after their authors."""
     t = _tables(spark, data_dir)
-    rows, _, _ = backfill.plan_commits(t.accounts, t.repositories, t.commits, t.api_responses)
-    return rows
+    store = FrameStore(t)
+    backfill.run_commits(store, t.api_responses)
+    return store.appended_rows("commits")
 
 
 def ingest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """New tags of all owned repositories."""
     t = _tables(spark, data_dir)
-    return backfill.plan_tags(t.accounts, t.repositories, t.repo_tags, t.api_responses)
+    store = FrameStore(t)
+    backfill.run_tags(store, t.api_responses)
+    return store.appended_rows("repo_tags")
 
 
 def historical_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,28 +450,31 @@ def _feed(t: Tables) -> DataFrame:
 
 
 def detect_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New activity observations of recently updated repositories."""
+    """New activity observations, appended after looked-up repositories and the change feed."""
     t = _tables(spark, data_dir)
-    return refresh.activity_rows(_feed(t), t.repo_activity)
+    return refresh.run_detect(FrameStore(t), t.listing_pages, t.api_responses, work_folder(spark, "change-feed")).new_activity
 
 
 def refresh_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New commits from the first commit page of each changed repository."""
+    """New commits from the first commit page of each changed repository, appended after their authors."""
     t = _tables(spark, data_dir)
-    rows, _, _ = refresh.plan_refresh_commits(_feed(t), t.accounts, t.commits, t.api_responses)
-    return rows
+    store = FrameStore(t)
+    refresh.run_refresh_commits(store, _feed(t), t.api_responses)
+    return store.appended_rows("commits")
 
 
 def refresh_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """New tags of changed repositories."""
     t = _tables(spark, data_dir)
-    return refresh.plan_refresh_tags(_feed(t), t.repo_tags, t.api_responses)
+    return FrameStore(t).append("repo_tags", refresh.plan_refresh_tags(_feed(t), t.repo_tags, t.api_responses))
 
 
 def refresh_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language table after replacing the rows of changed repositories."""
     t = _tables(spark, data_dir)
-    return refresh.plan_refresh_languages(_feed(t), t.repo_languages, t.api_responses)
+    store = FrameStore(t)
+    store.replace("repo_languages", refresh.plan_refresh_languages(_feed(t), t.repo_languages, t.api_responses))
+    return store["repo_languages"]
 
 
 def refresh_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,7 +487,8 @@ def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly refresh end to end, as a dry run: row counts before and after."""
     t = _tables(spark, data_dir)
     store = FrameStore(t)
-    return refresh.run_hourly_refresh(store, t.listing_pages, t.api_responses, work_folder(spark, "change-feed"))
+    last = t.listing_pages.agg(F.date_format(F.max("fetched_at"), "yyyy-MM-dd'T'HH")).first()[0] or "none"
+    return refresh.run_hourly_refresh(store, t.listing_pages, t.api_responses, work_folder(spark, "change-feed"), run_id=last)
 
 
 # Staging.

@@ -376,10 +376,16 @@ def page_sets(responses: DataFrame) -> DataFrame:
     return page_set_status(latest_pages(responses)).drop("k")
 
 
-def complete_page_items(responses: DataFrame, name: str, item_schema) -> DataFrame:
+def complete_page_items(responses: DataFrame, name: str, item_schema, parents: DataFrame | None = None) -> DataFrame:
     """Items of pages 1..k (latest fetches) of the parents of endpoint ``name``
     whose page set is complete, by the parent's id; each row keeps the path's
-    lower-cased ``login`` so callers can match parents."""
+    lower-cased ``login`` so callers can match parents.
+
+    ``parents`` (id) are the owners or repositories that the caller wants.
+    Pages of others are left out before any are parsed or grouped."""
+    if parents is not None:
+        parent = "owner_id" if name.startswith("org_") else "repository_id"
+        responses = responses.join(parents.select(F.col("id").alias(parent)), parent, "left_semi").select(*responses.columns)
     done = page_set_status(latest_pages(responses, (name,), by_id=True)).filter("complete")
     # One row per page to load, so the join below is keyed by (parent, page).
     wanted = done.select("base_url", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("page"))

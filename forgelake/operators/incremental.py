@@ -37,6 +37,12 @@ def seed_organizations(seeds: DataFrame) -> DataFrame:
     return seeds.select(login_key("login").alias("login")).filter(F.col("login") != "").distinct()
 
 
+def lookup_accounts(seeds: DataFrame, accounts: DataFrame) -> DataFrame:
+    """For each seed, as typed, that is the display name of stored accounts, one of them."""
+    named = accounts.join(seeds.select(F.col("login").alias("name")), "name", "left_semi")
+    return named.select(*accounts.columns).dropDuplicates(["name"])
+
+
 def pending_seeds(seeds: DataFrame, accounts: DataFrame) -> DataFrame:
     """Seed keys whose organization profile is not stored yet."""
     stored = organizations(accounts).select(F.lower("login").alias("login")).filter(F.col("login").isNotNull())
@@ -183,24 +189,34 @@ def unknown_authors(responses: DataFrame, accounts: DataFrame) -> DataFrame:
     return author_status(items, accounts, responses).filter(~F.col("stored")).select("author_id", "login", "found")
 
 
-def resolved_author_rows(items: DataFrame, accounts: DataFrame, responses: DataFrame) -> DataFrame:
-    """Commit items whose author is stored or looked up successfully (by the item's own login)."""
-    stored = _keys(accounts, "id", "author_id").withColumn("stored", F.lit(True))
-    lookups = extract.account_lookups(responses).filter("found").select("login_key").distinct().withColumn(
-        "found", F.lit(True)
-    )
-    return (
-        items.join(stored, "author_id", "left")
-        .join(lookups, F.lower(items.author_login) == lookups.login_key, "left")
-        .withColumn("resolved", F.coalesce("stored", F.lit(False)) | F.coalesce("found", F.lit(False)))
-        .drop("stored", "found", "login_key")
-    )
+def unknown_author_pairs(items: DataFrame, accounts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Distinct (author_id, author_login) of commit items without a stored account,
+    each with its successful lookup (``found`` and the account's columns), if any.
+
+    Authors are resolved here once each, so an author of a third of all commits
+    costs one row.
+    """
+    pairs = items.select("author_id", F.lower("author_login").alias("author_key")).distinct()
+    unknown = pairs.join(_keys(accounts, "id", "author_id"), "author_id", "left_anti")
+    lookups = extract.account_lookups(responses).filter("found")
+    return unknown.join(lookups, unknown.author_key == lookups.login_key, "left").withColumn("found", F.coalesce("found", F.lit(False)))
+
+
+def resolved_author_rows(items: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Commit items with ``resolved``: whether their author is stored or looked up successfully.
+
+    ``unknown`` comes from ``unknown_author_pairs``.  Only the few pairs without an
+    account meet the items.
+    """
+    lost = unknown.filter(~F.col("found")).select(F.col("author_id").alias("_id"), F.col("author_key").alias("_key"), F.lit(True).alias("_lost")).distinct()
+    same = F.col("author_id").eqNullSafe(F.col("_id")) & F.lower("author_login").eqNullSafe(F.col("_key"))
+    return items.join(lost, same, "left").withColumn("resolved", F.col("_lost").isNull()).drop("_id", "_key", "_lost")
 
 
 def unresolved_commits(responses: DataFrame, accounts: DataFrame) -> DataFrame:
     """Fetched commits whose author is neither stored nor successfully looked up."""
     commits = extract.extract_commits(responses)
-    unresolved = resolved_author_rows(commits, accounts, responses).filter(~F.col("resolved"))
+    unresolved = resolved_author_rows(commits, unknown_author_pairs(commits, accounts, responses)).filter(~F.col("resolved"))
     return unresolved.select(*commits.columns)
 
 

@@ -108,7 +108,7 @@ def plan_members(seeds: DataFrame, accounts: DataFrame, members: DataFrame, resp
     orgs = _org_targets(accounts).join(seed_keys, "login", "left_semi")
     with_members = members.select(F.col("organization_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
     targets = orgs.join(with_members, "id", "left_anti")
-    pages = extract.complete_page_items(responses, "org_members", schemas.MEMBER_ITEM)
+    pages = extract.complete_page_items(responses, "org_members", schemas.MEMBER_ITEM, targets)
     pages = pages.join(targets, (pages.owner_id == targets.id) & (pages.login == targets.login), "left_semi")
     items = extract.member_rows(pages).select("organization_id", "user_id", "login")
     stored = accounts.select(F.col("id").alias("user_id")).filter(F.col("user_id").isNotNull()).distinct()
@@ -141,7 +141,7 @@ def plan_repositories(accounts: DataFrame, repositories: DataFrame, licenses: Da
     """Repositories of organizations that have none yet, and the licenses they need first."""
     owning = repositories.select(F.col("organization_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
     targets = _org_targets(accounts).join(owning, "id", "left_anti")
-    pages = extract.complete_page_items(responses, "org_repos", schemas.REPOSITORY_ITEM)
+    pages = extract.complete_page_items(responses, "org_repos", schemas.REPOSITORY_ITEM, targets)
     pages = pages.join(targets, (pages.owner_id == targets.id) & (pages.login == targets.login), "left_semi")
     items = extract.repository_rows(pages)
     first = first_per_key(items.drop("fetched_at"), "id", (F.col("page"), F.col("pos")))
@@ -182,16 +182,11 @@ def run_languages(store: TableStore, responses: DataFrame) -> LoadResult:
 def resolve_commit_authors(items: DataFrame, accounts: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split commit items into resolved ones, unresolved ones (with a reason),
     and the looked-up author accounts that must be appended first."""
-    flagged = incremental.resolved_author_rows(items, accounts, responses)
+    unknown = incremental.unknown_author_pairs(items, accounts, responses)
+    flagged = incremental.resolved_author_rows(items, unknown)
     resolved = flagged.filter("resolved").drop("resolved")
     dropped = flagged.filter(~F.col("resolved")).drop("resolved").withColumn("reason", F.lit("author_unresolved"))
-    stored = accounts.select(F.col("id").alias("author_id")).filter(F.col("author_id").isNotNull()).distinct()
-    needed = (
-        resolved.join(stored, "author_id", "left_anti")
-        .select(F.lower("author_login").alias("login_key")).distinct()
-    )
-    lookups = extract.account_lookups(responses).filter("found").join(needed, "login_key", "left_semi")
-    new_accounts = new_rows(_found_accounts(lookups), accounts, ["id"])
+    new_accounts = new_rows(_found_accounts(unknown), accounts, ["id"])
     return resolved, dropped, new_accounts
 
 
@@ -200,8 +195,7 @@ def plan_commits(accounts: DataFrame, repositories: DataFrame, commits: DataFram
     owned = incremental.owned_repositories(repositories, accounts).select("id").distinct()
     with_commits = commits.select(F.col("repository_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
     targets = owned.join(with_commits, "id", "left_anti")
-    pages = extract.complete_page_items(responses, "commits", schemas.COMMIT_ITEM)
-    pages = pages.join(targets, pages.repository_id == targets.id, "left_semi")
+    pages = extract.complete_page_items(responses, "commits", schemas.COMMIT_ITEM, targets)
     items = extract.commit_rows(pages)
     resolved, dropped, new_accounts = resolve_commit_authors(items, accounts, responses)
     rows = latest_per_key(resolved.drop("url", "author_login"), ["repository_id", "sha"], extract.item_order())
@@ -233,8 +227,7 @@ def tags_from_pages(pages: DataFrame, tags: DataFrame) -> DataFrame:
 def plan_tags(accounts: DataFrame, repositories: DataFrame, tags: DataFrame, responses: DataFrame) -> DataFrame:
     """New tags of all owned repositories, keyed by commit and tag name."""
     owned = incremental.owned_repositories(repositories, accounts).select("id").distinct()
-    pages = extract.complete_page_items(responses, "tags", schemas.TAG_ITEM)
-    pages = pages.join(owned, pages.repository_id == owned.id, "left_semi")
+    pages = extract.complete_page_items(responses, "tags", schemas.TAG_ITEM, owned)
     return tags_from_pages(pages, tags)
 
 
