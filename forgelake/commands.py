@@ -473,7 +473,7 @@ def refresh_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language table after replacing the rows of changed repositories."""
     t = _tables(spark, data_dir)
     store = FrameStore(t)
-    store.replace("repo_languages", refresh.plan_refresh_languages(_feed(t), t.repo_languages, t.api_responses))
+    refresh.run_refresh_languages(store, _feed(t), t.api_responses)
     return store["repo_languages"]
 
 

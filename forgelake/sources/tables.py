@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..session import checkpoint_dir, materialize
+from .keyed import BUCKETS, KeyedTable
 from .markers import add_entry, last_entry
 
 ALL_TABLES = (
@@ -94,6 +95,11 @@ class TableStore:
     def replace(self, name: str, rows: DataFrame) -> None:
         raise NotImplementedError
 
+    def replace_keys(self, name: str, key: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all rows whose ``key`` is among ``keys`` (a column of that name)."""
+        kept = self.read(name).join(keys.select(key), key, "left_anti")
+        self.replace(name, kept.unionByName(rows))
+
     def claim(self, run_id: str) -> None:
         """Record that run ``run_id`` is under way; raise ``RunClaimed`` if it already is or is done.
 
@@ -163,6 +169,10 @@ class FrameStore(TableStore):
         return out
 
 
+# Tables of which refreshes replace a few keys.
+REPLACED_BY = {"repositories": "id", "repo_languages": "repository_id"}
+
+
 class ParquetStore(TableStore):
     """Parquet tables on shared storage, one folder per table.
 
@@ -172,12 +182,15 @@ class ParquetStore(TableStore):
     writes a new version folder and then a pointer of the next number to it.
     Readers follow the highest complete pointer, so a replacement that stops
     halfway changes nothing; older versions stay for readers still on them.
+    Tables in ``REPLACED_BY`` are kept in ``buckets`` by that key, and replacing
+    a few keys rewrites only theirs (see ``keyed``).
     Run claims are numbered likewise below ``_runs`` (see ``markers``), and a
     claim left by a run that died ends after ``claim_hours``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, claim_hours: float = 6):
+    def __init__(self, spark: SparkSession, root: str, claim_hours: float = 6, buckets: int = BUCKETS):
         self.spark = spark
+        self.buckets = buckets
         self.root = root.rstrip("/")
         self.claim_hours = claim_hours
 
@@ -187,28 +200,48 @@ class ParquetStore(TableStore):
     def _location(self, name: str) -> str:
         return last_entry(self.spark, self._pointers(name))[1] or f"{self.root}/{name}"
 
+    def _keyed(self, name: str, location: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, location or self._location(name), _SCHEMAS[name], REPLACED_BY[name], self.buckets)
+
     def create(self, names=tuple(schemas.STORED_TABLES)) -> None:
         """Create the named tables empty, leaving existing ones untouched."""
         for name in names:
+            if name in REPLACED_BY:
+                self._keyed(name).create()
+                continue
             empty = self.spark.createDataFrame([], _SCHEMAS[name])
             empty.write.mode("ignore").parquet(f"{self._location(name)}/part-initial")
 
     def read(self, name: str) -> DataFrame:
+        if name in REPLACED_BY:
+            return self._keyed(name).read()
         reader = self.spark.read.option("recursiveFileLookup", "true")
         return conform(reader.schema(_SCHEMAS[name]).parquet(self._location(name)), name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
+        if name in REPLACED_BY:
+            return self._keyed(name).append(conform(rows, name))
         path = f"{self._location(name)}/part-{uuid.uuid4().hex}"
         conform(rows, name).write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         location = f"{self.root}/{name}-v{uuid.uuid4().hex}"
-        conform(rows, name).write.mode("errorifexists").parquet(f"{location}/part-base")
+        if name in REPLACED_BY:
+            table = self._keyed(name, location)
+            table.create()
+            table.append(conform(rows, name))
+        else:
+            conform(rows, name).write.mode("errorifexists").parquet(f"{location}/part-base")
         number = last_entry(self.spark, self._pointers(name))[0] + 1
         while not add_entry(self.spark, self._pointers(name), number, location):
             number += 1
 
+    def replace_keys(self, name: str, key: str, keys: DataFrame, rows: DataFrame) -> None:
+        if REPLACED_BY.get(name) != key:
+            return super().replace_keys(name, key, keys, rows)
+        self._keyed(name).replace_keys(materialize(keys.select(key)), materialize(conform(rows, name)))
+
     def claim(self, run_id: str) -> None:
         folder = f"{self.root}/_runs/{run_id}"
         number, state = last_entry(self.spark, folder)
