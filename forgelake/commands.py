@@ -18,7 +18,7 @@ from .plans import backfill, clean, daily, refresh
 from .session import configure, materialize
 from .sources import fetch, staging
 from .sources.tables import FrameStore, Tables, table_path, work_folder
-from .streaming import activity, staged
+from .streaming import activity, pages, staged
 from .streaming import refresh as refresh_stream
 
 
@@ -552,6 +552,15 @@ def refresh_on_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.appended_rows("commits")
 
 
+def tag_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New tags, from responses read as a stream into a stored state of every repository's tag pages."""
+    t = _tables(spark, data_dir)
+    store, work = FrameStore(t), work_folder(spark, "tag-pages")
+    responses = activity.parquet_stream(spark, table_path(data_dir, "api_responses"), schemas.API_RESPONSES)
+    pages.run_tag_updates(responses, pages.tag_pages(spark, f"{work}/state"), store, f"{work}/checkpoint")
+    return store.appended_rows("repo_tags")
+
+
 # Daily reports and fetching.
 
 def daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
