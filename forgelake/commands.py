@@ -18,7 +18,7 @@ from .plans import backfill, clean, daily, refresh
 from .session import configure, materialize
 from .sources import fetch, staging
 from .sources.tables import FrameStore, Tables, table_path, work_folder
-from .streaming import activity, pages, staged
+from .streaming import activity, pages, partials, staged
 from .streaming import refresh as refresh_stream
 
 
@@ -561,6 +561,23 @@ def tag_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.appended_rows("repo_tags")
 
 
+def running_author_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The author report from stored counts, to which each run adds those of new commits."""
+    t, work = _tables(spark, data_dir), work_folder(spark, "commit-counts")
+    commits = activity.parquet_stream(spark, table_path(data_dir, "commits"), schemas.COMMITS)
+    partials.store_counts(commits, partials.pair_counts, f"{work}/counts", f"{work}/checkpoint")
+    return partials.author_summary(spark, f"{work}/counts", t.accounts, t.repositories)
+
+
+def running_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily activity from stored counts, to which each run adds those of new observations."""
+    _tables(spark, data_dir)
+    work = work_folder(spark, "activity-counts")
+    observations = activity.read_activity_stream(spark, table_path(data_dir, "repo_activity"))
+    partials.store_counts(observations, reports.daily_activity, f"{work}/counts", f"{work}/checkpoint")
+    return partials.daily_activity(spark, f"{work}/counts")
+
+
 # Daily reports and fetching.
 
 def daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -267,6 +267,11 @@ def author_summary(accounts: DataFrame, commits: DataFrame, repositories: DataFr
         .groupBy("author_id", "repository_id")
         .agg(F.count("sha").alias("shas"))
     )
+    return author_summary_of_pairs(accounts, pairs, repositories)
+
+
+def author_summary_of_pairs(accounts: DataFrame, pairs: DataFrame, repositories: DataFrame) -> DataFrame:
+    """``author_summary`` from the number of commits (``shas``) of each author in each repository."""
     copies = repositories.filter(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
     per_author = pairs.join(copies, pairs.repository_id == copies.id).select(
         "author_id", "repository_id", (F.col("shas") * F.col("copies")).alias("n")
