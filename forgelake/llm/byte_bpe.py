@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from ..session import ship_package
+from .ids import id_columns, restore_ids
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -163,7 +164,8 @@ def _mapped(rows: DataFrame, schema: str, ranks_path: str, turn) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = _codec(data.value)
         for batch in batches:
+            restore_ids(batch, "doc_id")
             batch[result] = [turn(codec, value) for value in batch[source]]
             yield batch if given == 2 else batch[["doc_id", result]]
 
-    return rows.mapInPandas(run, schema)
+    return rows.select(*id_columns("doc_id"), source).mapInPandas(run, schema)

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from ..session import ship_package
+from .ids import id_columns, restore_ids
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
@@ -225,7 +226,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            restore_ids(batch, "page_id")
             batch["text"] = [main_text(html) for html in batch.pop("html")]
             yield batch
 
-    return pages.select("page_id", "url", "html").mapInPandas(run, "page_id long, url string, text string")
+    return pages.select(*id_columns("page_id"), "url", "html").mapInPandas(run, "page_id long, url string, text string")

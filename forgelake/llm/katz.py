@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, materialize, ship_package
+from .ids import id_columns, nullable_ids
 
 ORDER = 2
 # Counts above this keep their whole weight.
@@ -36,7 +37,7 @@ _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _START, _END = _U(0x5851F42D4C957F2D), _U(0x14057B7EF767814F)
 
-BLOCKS = "block long, doc_ids binary, ends binary, learnt binary, vocabulary binary, tokens binary"
+BLOCKS = "block long, doc_ids binary, no_ids binary, ends binary, learnt binary, vocabulary binary, tokens binary"
 SENT = "block long, range int, part int, keys binary, first binary, second binary"
 ANSWERS = "kind string, block long, range int, part int, keys binary, first binary, second binary"
 SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -101,6 +102,7 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = (
             block,
             np.concatenate([h[0] for h in held]).astype("<i8").tobytes(),
+            np.concatenate([h[4] for h in held]).astype(bool).tobytes(),
             np.concatenate([h[3] + s for h, s in zip(held, shift, strict=True)]).astype("<i8").tobytes(),
             np.concatenate([h[1] for h in held]).astype(bool).tobytes(),
             vocabulary.tobytes(),
@@ -115,7 +117,8 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for i, text in enumerate(texts):
             size += len(text)
             if size >= TEXT_BYTES or i == len(texts) - 1:
-                held.append((batch.doc_id.to_numpy()[first : i + 1], batch.learnt.to_numpy()[first : i + 1], *tokens(texts[first : i + 1])))
+                ids, learnt, missing = (batch[name].to_numpy()[first : i + 1] for name in ("doc_id", "learnt", "no_id"))
+                held.append((ids, learnt, *tokens(texts[first : i + 1]), missing))
                 first, size = i + 1, 0
                 if sum(len(h[2]) for h in held) >= BLOCK_TOKENS:
                     yield whole()
@@ -129,7 +132,7 @@ class _Block:
 
     def __init__(self, row, order: int):
         self.block = int(row.block)
-        self.doc_ids = np.frombuffer(row.doc_ids, dtype="<i8")
+        self.doc_ids = nullable_ids(np.frombuffer(row.doc_ids, dtype="<i8"), np.frombuffer(row.no_ids, dtype=bool))
         self.ends = np.frombuffer(row.ends, dtype="<i8")
         self.lengths = np.diff(self.ends, prepend=0)
         learnt = np.repeat(np.frombuffer(row.learnt, dtype=bool), self.lengths)
@@ -292,7 +295,7 @@ def score_documents(docs: DataFrame, learnt: Column, order: int = ORDER) -> Data
     run = uuid.uuid4().hex
     folder, table = f"{checkpoint_dir(spark)}/ngrams-{run}", f"token_blocks_{run}"
     shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learnt, F.lit(False)).alias("learnt"))
+    rows = docs.select(*id_columns("doc_id"), "text", F.coalesce(learnt, F.lit(False)).alias("learnt"))
     rows.mapInPandas(_cut, BLOCKS).write.option("compression", "zstd").bucketBy(shuffles, "block").saveAsTable(table)
     blocks = spark.table(table)
     size = blocks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from ..session import ship_package
 from .byte_bpe import byte_characters
+from .ids import id_columns, restore_ids
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -214,11 +215,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
                     rows.append((doc_id, start, len(ids), total, sequence_id, offset, ids.tobytes()))
                     offset += len(ids)
                 sequence_id += 1
-            return pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            frame = pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            frame["doc_id"] = pd.array([row[0] for row in rows], dtype="Int64")
+            return frame
 
         group: list[tuple[int, np.ndarray]] = []
         tokens = 0
         for batch in batches:
+            restore_ids(batch, "doc_id")
             for first in range(0, len(batch), 256):
                 part = batch.iloc[first : first + 256]
                 for doc_id, ids in zip(part.doc_id, tokenizer.encode([text or "" for text in part.text]), strict=True):
@@ -230,4 +234,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
         if group:
             yield packed(group)
 
-    return docs.select("doc_id", "text").mapInPandas(run, PIECES)
+    return docs.select(*id_columns("doc_id"), "text").mapInPandas(run, PIECES)
