@@ -42,6 +42,8 @@ BOUNDS = frozenset(("article", "main"))
 # An opening tag that ends an open paragraph or item of the same list.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = frozenset("ul ol dl table article section main div body html blockquote".split())
+# Elements that can hold a whole article; a paragraph is only ever part of one.
+HOLDERS = frozenset("html body main article section div td".split())
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -154,7 +156,7 @@ def _measure(nodes: list[Node]) -> None:
 
 def _content(nodes: list[Node]) -> tuple[Node, float]:
     """The node of the content, and the density below which its link lists are left out."""
-    best = max((node for node in nodes if not node.hidden), key=lambda node: node.score)
+    best = max((node for node in nodes if node.tag in HOLDERS and not node.hidden), key=lambda node: node.score)
     # An article's own element bounds its content, whatever part is densest.
     node: Node | None = best
     while node:
