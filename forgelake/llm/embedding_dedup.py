@@ -38,6 +38,8 @@ BROADCAST_BUCKETS = 100_000
 PAIRS = 1 << 16
 
 CELL = ["kind", "place", "span"]
+# Stands for a missing vec_id among links, after all others.
+NO_ID = (1 << 63) - 1
 
 
 def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 50, seed: int = 7) -> np.ndarray:
@@ -272,20 +274,23 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = LEAST_COSINE, s
                 np.add.at(counts, b, copies[a])
                 out.append(_spanning(nodes[a], nodes[b]))
             found = counts > 0
-            yield pd.concat([pd.DataFrame({"a": nodes[found], "n": counts[found], "b": nodes[found]}), *out])
+            links = pd.concat([pd.DataFrame({"a": nodes[found], "n": counts[found], "b": nodes[found]}), *out])
+            known, at = np.unique(nodes, return_index=True)
+            ids = rows["id"].to_numpy()[at]
+            yield links.assign(**{f"{end}_id": ids[np.searchsorted(known, links[end])] for end in ("a", "b")})
 
     def by_cell(rows: DataFrame) -> DataFrame:
         return rows.repartition(*CELL).sortWithinPartitions(*CELL)
 
     near = by_cell(cells).mapInPandas(close, "kind long, place long, span long, block long, node long")
-    followed = near.join(coded.select("node", "copies", "vector", "codes"), "node")
-    found = materialize(by_cell(followed).mapInPandas(compared, "a long, n long, b long"))
+    followed = near.join(coded.select("node", F.coalesce("id", F.lit(NO_ID)).alias("id"), "copies", "vector", "codes"), "node")
+    found = materialize(by_cell(followed).mapInPandas(compared, "a long, n long, b long, a_id long, b_id long"))
 
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
-    named = coded.select("node", "twin", "id", "copies")
-    members = connected_components(found.select("a", "b")).join(named.select("node", "id"), "node")
-    lowest = members.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = named.join(counts, "node", "left").join(members.join(lowest, "component").select("node", "component_id"), "node", "left")
+    # Named by vec_id first, a component's smallest member tells its id.
+    components = connected_components(found.select(*(F.struct(F.col(f"{end}_id").alias("id"), F.col(end).alias("node")).alias(end) for end in ("a", "b"))))
+    components = components.select("node.node", F.nullif("component.id", F.lit(NO_ID)).alias("component_id"))
+    named = coded.select("node", "twin", "id", "copies").join(counts, "node", "left").join(components, "node", "left")
     named = named.select("twin", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
     linked = good.select("vec_id", "twin").join(named, "twin")
     return linked.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")).unionByName(single)
