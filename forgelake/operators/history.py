release_history: join commits with tags once, and find their releases without joins

Symptom: release_history shuffled more than four times the size of the tables it read.
Evidence: On 0.07 GB of tables it wrote 310 MB of shuffle data and read 356 MB, and took 309 JVM CPU seconds a GB. All commits were made distinct, joined with the tags twice, joined with their months, and doubled for two distinct counts.
Fix: Join commits with tags once, to get a small table of releases. Send those along with the commits of each month, so that windows find each commit's release without a join. Mark commits that are stored again by their next date, so their hashes need not travel on. Windows run from new to old, as they otherwise start over at every row.
Effect: at 1 GB of input CPU 735 -> 411 s, shuffle 2.52 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.55 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 260 -> 336 MB; at 6 GB of input CPU 7241 -> 1380 s, shuffle 19.90 -> 9.41 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.60 GB, longest task 351 -> 22 s, peak JVM execution memory of a task 386 -> 671 MB; with hot keys, at 1 GB of input CPU 827 -> 460 s, shuffle 2.48 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.55 GB, longest task 54 -> 11 s, peak JVM execution memory of a task 260 -> 302 MB.

@@ -28,30 +28,37 @@ def release_history(commits: DataFrame, tags: DataFrame) -> DataFrame:
     """
     names = tags.filter(F.col("commit_sha").isNotNull() & F.col("name").isNotNull()).select(
         F.col("commit_sha").alias("sha"), "name").distinct()
-    dated = commits.filter(F.col("sha").isNotNull() & F.col("date").isNotNull()).select(
-        "repository_id", "sha", "date", "author_id").distinct()
-    released = (
-        dated.join(names, "sha").groupBy("repository_id", F.col("date").alias("released_at"))
+    dated = commits.filter(F.col("repository_id").isNotNull() & F.col("sha").isNotNull() & F.col("date").isNotNull())
+    month = F.trunc("date", "month").alias("month")
+
+    # A row for each release, and one without a date for each month's untagged commits.
+    marks = (
+        dated.join(names, "sha", "left")
+        .groupBy("repository_id", month, F.when(F.col("name").isNotNull(), F.col("date")).alias("date"))
         .agg(F.count_distinct("name").alias("number_of_tags"))
     )
-    in_order = Window.partitionBy("repository_id").orderBy("released_at")
-    released = released.withColumn("previous_at", F.lag("released_at").over(in_order))
-
-    # The next release is looked for in the commit's own month, then in later ones.
-    month = F.trunc("date", "month").alias("month")
-    tagged = dated.join(names.select("sha", F.lit(True).alias("tagged")).distinct(), "sha", "left")
-    tagged = tagged.select("*", month, F.when(F.col("tagged"), F.col("date")).alias("release"))
-    onward = Window.partitionBy("repository_id", "month").orderBy("date").rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    later = Window.partitionBy("repository_id").orderBy("month").rowsBetween(1, Window.unboundedFollowing)
-    months = tagged.groupBy("repository_id", "month").agg(F.min("release").alias("first"))
-    months = months.select("repository_id", "month", F.min("first").over(later).alias("next"))
-    placed = tagged.withColumn("own", F.min("release").over(onward)).join(months, ["repository_id", "month"])
-    counts = (
-        placed.groupBy("repository_id", F.coalesce("own", "next").alias("released_at"))
-        .agg(F.count_distinct("sha").alias("number_of_commits"), F.count_distinct("author_id").alias("number_of_authors"))
+    # Windows run from new to old, so that each row adds to the minimum so far.  A
+    # month's own row comes before its releases and names the first one after the month.
+    after = Window.partitionBy("repository_id").orderBy(F.desc("month"), F.desc_nulls_first("date"))
+    marks = marks.withColumn("release", F.min("date").over(after)).filter("release is not null")
+
+    # Where a commit is stored again, only its last row in a release counts.
+    rows = Window.partitionBy("repository_id", "sha").orderBy("date")
+    stored = dated.select("repository_id", "date", "author_id", F.lead("date").over(rows).alias("again_at"))
+    onward = Window.partitionBy("repository_id", "month").orderBy(F.desc_nulls_first("date"))
+    placed = (
+        stored.withColumn("month", month).unionByName(marks, allowMissingColumns=True)
+        .withColumn("released_at", F.min("release").over(onward))
     )
-    return released.join(counts, ["repository_id", "released_at"]).select(
-        "repository_id", "released_at", "previous_at", "number_of_tags", "number_of_commits", "number_of_authors")
+    # Rows of ``marks`` have a number of tags, commits have none.
+    last = F.col("number_of_tags").isNull() & (F.col("again_at").isNull() | (F.col("again_at") > F.col("released_at")))
+    released = placed.filter("released_at is not null").groupBy("repository_id", "released_at").agg(
+        F.max("number_of_tags").alias("number_of_tags"), F.count_if(last).alias("number_of_commits"),
+        F.count_distinct("author_id").alias("number_of_authors"))
+    in_order = Window.partitionBy("repository_id").orderBy("released_at")
+    return released.select(
+        "repository_id", "released_at", F.lag("released_at").over(in_order).alias("previous_at"),
+        "number_of_tags", "number_of_commits", "number_of_authors")
 
 
 def fork_families(commits: DataFrame) -> DataFrame:

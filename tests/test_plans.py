@@ -46,3 +46,11 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,Organization)]" in plan
     lang = _plan(commands.language_usage(spark, str(data_root() / "sf0.001")))
     assert "ReadSchema: struct<id:bigint>" in lang
+
+
+def test_release_history_moves_commits_by_hash_and_month_only(spark):
+    plan = _plan(commands.release_history(spark, str(data_root() / "sf0.001")))
+    by_sha = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "sha#" in line]
+    assert len(by_sha) <= 3, plan
+    # Neither rows repeated for each distinct count nor windows that start over at every row.
+    assert "Expand" not in plan and "unboundedfollowing" not in plan, plan
