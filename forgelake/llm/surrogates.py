op2_surrogates, pipeline: join only documents with personal data

Symptom: op2_surrogates shuffled the texts of all documents, though few of them hold personal data.
Evidence: On 0.51 GB of documents it wrote 569 MB of shuffle data and read 568 MB. All documents were joined with the later attempts of their surrogates.
Fix: Documents with personal data are kept in a table of their own with what was found, and only they are joined. The others go straight from the input to the result.
Effect: at 0.6 GB of input CPU 1285 -> 1294 s, shuffle 0.69 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.25 GB, longest task 56 -> 48 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 9977 -> 9798 s, shuffle 6.95 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.48 GB, longest task 110 -> 115 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 460 -> 476 s, shuffle 0.20 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.37 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from ..sources.tables import work_folder
 
 FEMALE = r"Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Mademoiselle|Signora|Госпожа|госпожа|Κυρία|κυρία"
 MALE = r"Mr|Herrn?|Señor|Sr|Monsieur|Signor|Господин|господин|Κύριος|κύριος"
@@ -172,11 +173,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     data stay as they are.  Documents with a NULL doc_id are one in the eyes of the
     check that keeps surrogates distinct.  ``key`` is a secret: whoever has it can tell which
     surrogate an entity has, but nobody can turn a surrogate back.
+
+    Only documents with personal data are joined with anything; a table in the shared
+    folder holds them and what was found.  ``docs`` is read again for the others, so it
+    must give the same rows each time.
     """
     text = F.col("text")
     hinted = F.contains(text, F.lit("@")) | text.rlike(_HINT)
-    matches = F.when(hinted, F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))
-    found = docs.select("doc_id", F.explode(matches).alias("match")).select("doc_id", F.inline(_parts(F.col("match")))).where("kind is not null")
+    held = F.coalesce(hinted & text.rlike(_ANY), F.lit(False))
+    folder = work_folder(docs.sparkSession, "personal-data")
+    docs.where(held).withColumn("__matches", F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))).write.parquet(folder)
+    private = docs.sparkSession.read.parquet(folder)
+    found = private.select("doc_id", F.explode("__matches").alias("match")).select("doc_id", F.inline(_parts(F.col("match")))).where("kind is not null")
     found = materialize(found.select("doc_id", "kind", "canonical").distinct())
     settled = settle_attempts(found.select("kind", "canonical").distinct(), key)
     # Nearly all surrogates are first attempts; only the others have to be looked up.
@@ -201,7 +209,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         return woven(F.split(passage, F.col("__mention")), F.transform(F.regexp_extract_all(passage, F.col("__mention"), F.lit(0)), mention))
 
     # Each step is a column of its own, as the next one reads it at several places.
-    rows = docs.join(later, F.col("doc_id").eqNullSafe(F.col("__doc")), "left").withColumn("__parts", F.transform(matches, _parts))
+    rows = private.join(later, F.col("doc_id").eqNullSafe(F.col("__doc")), "left").withColumn("__parts", F.transform("__matches", _parts))
     names = F.filter(F.flatten("__parts"), lambda part: part["kind"].startswith("name"))
     rows = rows.withColumn("__names", F.array_distinct(F.transform(names, lambda part: F.struct(part["kind"].alias("kind"), part["canonical"].alias("canonical")))))
     # In descending order a longer name comes before one that it starts with.
@@ -210,5 +218,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     between = F.split(text, _ANY)
     between = F.when(F.col("__mention").isNull(), between).otherwise(F.transform(between, renamed))
     written = F.transform("__parts", lambda parts: F.array_join(F.transform(parts, replaced), ""))
-    changed = F.when(F.size("__parts") > 0, woven(between, written)).otherwise(text)
-    return rows.withColumn("text", changed).select(*docs.columns)
+    changed = rows.withColumn("text", woven(between, written)).select(*docs.columns)
+    return docs.where(~held).unionByName(changed)
