@@ -132,12 +132,13 @@ class Postings:
 
     def highest(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Where the highest impact of each range [low, high) of places lies; -1 in an empty one."""
-        size = high - low
-        some = size > 0
-        level = np.where(some, np.frexp(size)[1] - 1, 0)
-        first = self.table[level, np.where(some, low, 0)]
-        last = self.table[level, np.where(some, high - (1 << level), 0)]
-        return np.where(some, np.where(self.impact[last] > self.impact[first], last, first), -1)
+        peak = np.full(low.shape, -1)
+        some = high > low
+        low, high = low[some], high[some]
+        level = np.frexp(high - low)[1] - 1
+        first, last = self.table[level, low], self.table[level, high - (1 << level)]
+        peak[some] = np.where(self.impact[last] > self.impact[first], last, first)
+        return peak
 
 
 def best_documents(block: Postings, terms: np.ndarray, top: int, floor: tuple[int, int] | None = None, step: int = 64) -> list[tuple[int, int]]:
@@ -163,7 +164,10 @@ def best_documents(block: Postings, terms: np.ndarray, top: int, floor: tuple[in
         step = min(2 * step, 8192)
         heights = np.where(peak[now] >= 0, block.impact[peak[now]], -1)
         split = block.members[peak[now, heights.argmax(axis=1)]]
-        at = np.searchsorted(block.key, terms * width + split[:, None])
+        # In ascending order each one is found close to the one before.
+        order = np.argsort(split)
+        now, split = now[order], split[order]
+        at = np.searchsorted(block.key, terms[:, None] * width + split).T
         held = (at < high[now]) & (block.members[np.minimum(at, len(block.members) - 1)] == split[:, None])
         scores = np.concatenate([scores, np.where(held, block.impact[np.minimum(at, len(block.impact) - 1)], 0).sum(axis=1)])
         ids = np.concatenate([ids, block.doc_ids[split]])

@@ -52,6 +52,17 @@ def test_search_finds_what_scoring_every_document_finds(spark, monkeypatch):
     assert ranked_search.search_documents(table, asked.limit(0)).count() == 0
 
 
+def test_highest_impact_of_ranges_with_empty_ones_and_ties():
+    numbers = ranked_search._Numbers()
+    texts = [np.array([numbers[t] for t in ranked_search.terms_of(text)]) for text in ("a", "a a a", "a a a", "a", "a a b")]
+    row = next(ranked_search._block([5, 6, 7, 8, 9], texts, numbers).itertuples())
+    block = ranked_search.Postings(row, {"a": 1000, "b": 2000}, 5, 11)
+    low, high = np.array([[0, 0, 3], [2, 5, 4]]), np.array([[5, 0, 5], [3, 6, 4]])
+    spans = [[block.impact[a:b] for a, b in zip(*pair, strict=True)] for pair in zip(low, high, strict=True)]
+    expected = [[a + int(s.argmax()) if len(s) else -1 for a, s in zip(at, some, strict=True)] for at, some in zip(low, spans, strict=True)]
+    assert block.highest(low, high).tolist() == expected
+
+
 def plain_trie(conversations):
     """The trie as a dictionary from each opening to its conversations."""
     members = defaultdict(list)
